@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer partitions than there are cores.
+
+    A Parquet file is split by row group, so a small export with one or two row groups is
+    read by one or two tasks while the per-row work after it (date parsing, rule tests)
+    could use every core. A large export already has many more splits than cores and is
+    returned untouched, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
