@@ -67,10 +67,19 @@ def add_totals(df: DataFrame, product_dept: str = PRODUCT_DEPARTMENT) -> DataFra
     return with_parts.withColumn("sumAll", F.col("devWL") + F.col("testWL") + F.col("otherWL"))
 
 
-def metric_sums(credits: DataFrame, keys) -> DataFrame:
-    """One row per ``keys`` with the 19 metrics summed from credits (NULL where none)."""
-    sums = [F.expr(f"sum(CASE WHEN metric = '{metric}' THEN effort END) AS {metric}") for metric in METRICS]
-    return credits.groupBy(*keys).agg(*sums)
+def metric_sums(credits: DataFrame, keys, *, zero_filled: bool = False) -> DataFrame:
+    """One row per ``keys`` with the 19 metrics summed from credits.
+
+    A metric without credits is NULL, or 0 when ``zero_filled``. Filling inside the
+    aggregate gives each metric one expression; a separate fill step re-aliasing every
+    metric lets the optimizer's constraint inference grow exponentially once a filter on
+    the totals sits below a join.
+    """
+    def summed(metric: str) -> str:
+        total = f"sum(CASE WHEN metric = '{metric}' THEN effort END)"
+        return f"coalesce({total}, 0D) AS {metric}" if zero_filled else f"{total} AS {metric}"
+
+    return credits.groupBy(*keys).agg(*[F.expr(summed(metric)) for metric in METRICS])
 
 
 def with_org_and_type(
@@ -83,10 +92,10 @@ def with_org_and_type(
     return placed.join(broadcast_if_bounded(project_types(projects)), "projNo", "left")
 
 
-def finish_report(rolled: DataFrame, product_dept: str = PRODUCT_DEPARTMENT, leading=()) -> DataFrame:
-    """Zero-fill, drop people without a department, add totals and keep positive totals."""
-    filled = fill_missing_measures(rolled).filter(F.col("dept").isNotNull())
-    totalled = add_totals(filled, product_dept)
+def finish_report(rolled: DataFrame, product_dept: str = PRODUCT_DEPARTMENT, leading=(), *, filled: bool = False) -> DataFrame:
+    """Zero-fill (unless ``filled``), drop people without a department, add totals and keep positive totals."""
+    rows = rolled if filled else fill_missing_measures(rolled)
+    totalled = add_totals(rows.filter(F.col("dept").isNotNull()), product_dept)
     return totalled.filter(F.col("sumAll") > 0).select(*leading, *REPORT_COLUMNS)
 
 
@@ -101,8 +110,9 @@ def report_from_credits(
     product_dept: str = PRODUCT_DEPARTMENT,
 ) -> DataFrame:
     """The report rows for credits; ``leading`` key columns (such as the period) are kept in front."""
-    sums = metric_sums(credits, tuple(leading) + REPORT_KEY)
-    return finish_report(with_org_and_type(sums, projects, roster, members, release), product_dept, leading)
+    sums = metric_sums(credits, tuple(leading) + REPORT_KEY, zero_filled=True)
+    placed = with_org_and_type(sums, projects, roster, members, release)
+    return finish_report(placed, product_dept, leading, filled=True)
 
 
 def workload_report(
