@@ -18,6 +18,7 @@ from effortlens.operators.periods import (
     MONTH_WINDOW,
     PARSED_DATES,
     StagedDates,
+    StagedWindowIndexes,
     Window,
     check_disjoint,
     policy_test_sql,
@@ -120,9 +121,11 @@ def effort_credits_by_window(
     """
     ordered = check_disjoint(list(windows))
     prepared, staged = _prepared(issues, status_matrix, rules, dates)
+    indexes = StagedWindowIndexes(staged, ordered)
+    prepared = indexes.stage(prepared, sorted({name for rule in rules for name in (rule.actual, rule.plan)}))
     entries = []
     for rule in rules:
-        for position in policy_windows_sql(rule.policy, rule.phase, rule.actual, rule.plan, ordered, staged):
+        for position in policy_windows_sql(rule.policy, rule.phase, rule.actual, rule.plan, indexes):
             entries.append(
                 f"CASE WHEN {_applies_sql(rule)} AND ({position}) IS NOT NULL THEN {_credit_sql(rule, position)} END"
             )

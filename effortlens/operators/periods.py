@@ -138,6 +138,31 @@ class StagedDates:
         return self.dates.bound_sql(day)
 
 
+class StagedWindowIndexes:
+    """Reads, per date column, the position of the window holding its date, staged once.
+
+    With many windows the window lookup is a long CASE; staging it per column keeps each
+    rule's expression short, so the generated code stays within the JVM's method size limit.
+    """
+
+    def __init__(self, staged: StagedDates, windows: list[Window]) -> None:
+        self.staged = staged
+        self.windows = windows
+
+    @staticmethod
+    def staged_name(column: str) -> str:
+        return f"_window_{column}"
+
+    def stage(self, df: DataFrame, columns) -> DataFrame:
+        return df.selectExpr(
+            "*",
+            *[f"{window_index_sql(self.staged.value_sql(c), self.windows, self.staged)} AS {self.staged_name(c)}" for c in columns],
+        )
+
+    def value_sql(self, column: str) -> str:
+        return self.staged_name(column)
+
+
 def _within(value: str, window: Window, dates) -> str:
     return f"coalesce({value} BETWEEN {dates.bound_sql(window.start)} AND {dates.bound_sql(window.end)}, false)"
 
@@ -181,20 +206,19 @@ def window_index_sql(value: str, windows: list[Window], dates=PARSED_DATES) -> s
     return f"CASE {branches} END"
 
 
-def policy_windows_sql(
-    policy: str, phase: str | None, actual: str, plan: str, windows: list[Window], dates=PARSED_DATES
-) -> list[str]:
+def policy_windows_sql(policy: str, phase: str | None, actual: str, plan: str, indexes: StagedWindowIndexes) -> list[str]:
     """SQL for the (at most two) window positions an issue counts in; NULL for none.
 
-    Each date lies in at most one of the disjoint windows, so a policy that tests two dates
-    can place an issue in two windows; the caller removes a window named twice.
+    ``indexes`` reads each date column's window position. Each date lies in at most one of
+    the disjoint windows, so a policy that tests two dates can place an issue in two
+    windows; the caller removes a window named twice.
     """
     if policy == "either":
-        return [window_index_sql(dates.value_sql(actual), windows, dates), window_index_sql(dates.value_sql(plan), windows, dates)]
-    done_date, open_date = _tested_dates(policy, actual, plan, dates)
+        return [indexes.value_sql(actual), indexes.value_sql(plan)]
+    done_window, open_window = _tested_dates(policy, actual, plan, indexes)
     return [
-        f"CASE WHEN {done_column(phase)} THEN {window_index_sql(done_date, windows, dates)} END",
-        f"CASE WHEN {open_column(phase)} THEN {window_index_sql(open_date, windows, dates)} END",
+        f"CASE WHEN {done_column(phase)} THEN {done_window} END",
+        f"CASE WHEN {open_column(phase)} THEN {open_window} END",
     ]
 
 
