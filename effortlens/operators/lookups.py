@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 # Largest lookup (in rows) that is shipped to every task instead of shuffled. Lookups here
 # carry a few short text columns, so this bound keeps a broadcast within tens of megabytes.
+# A session can change it with the setting below.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_ROWS_SETTING = "effortlens.broadcast.maxRows"
 
 # Release label of the roster snapshot the report places people by.
 DEFAULT_RELEASE = "2020年9月份版本"
@@ -20,12 +22,16 @@ DEFAULT_RELEASE = "2020年9月份版本"
 LEFT_STATUS = "离职"
 
 
-def broadcast_if_bounded(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_bounded(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``lookup`` for a broadcast join only when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound the lookup is returned
-    unmarked and Spark plans a shuffle join (or converts it at run time under AQE).
+    ``max_rows`` defaults to the session setting ``effortlens.broadcast.maxRows``, else
+    ``BROADCAST_MAX_ROWS``. The check reads at most ``max_rows + 1`` rows. Above the bound
+    the lookup is returned unmarked and Spark plans a shuffle join (or converts it at run
+    time under AQE).
     """
+    if max_rows is None:
+        max_rows = int(lookup.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING, str(BROADCAST_MAX_ROWS)))
     if lookup.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(lookup)
     return lookup

@@ -79,3 +79,20 @@ def test_report_plan_scans_issues_once_without_python_or_cartesian_products(spar
     assert physical.count("issues.parquet") == 1
     for operator in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert operator not in physical
+
+
+def test_lookup_above_the_bound_is_shuffle_joined(spark):
+    from effortlens.operators.lookups import BROADCAST_MAX_ROWS_SETTING
+
+    report_small = jobs.workload_report_monthly(spark, data_dir("sf0.001"))
+    spark.conf.set(BROADCAST_MAX_ROWS_SETTING, "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        report_shuffled = jobs.workload_report_monthly(spark, data_dir("sf0.001"))
+        assert "BroadcastHashJoin" not in _plan(report_shuffled)
+        assert sorted(map(tuple, report_shuffled.collect())) == sorted(map(tuple, report_small.collect()))
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_SETTING)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
