@@ -1,20 +1,26 @@
 """Connected components of links between ids, by union-find in tasks and star steps between them.
 
-Each task first reduces its links to a forest of stars. Links that still join stars of different
-tasks are then moved to ever smaller ids, until every id hangs on its component's smallest.
-No task or driver holds all links.
+Each task reduces a bounded number of links to a forest of stars. Links that still join stars of
+different tasks are moved to ever smaller ids, and the tasks start again, until every id hangs on
+its component's smallest. The number of links per task is bounded, whatever their number.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from effortlens.llm.staging import staged
 
+#: Links that one task joins by union-find.
+TASK_LINKS = 250_000
+
+_LINK = "id long, root long"
+
 
 def stars(first: Iterable[int], second: Iterable[int]) -> tuple[list[int], list[int]]:
     """Union-find over links: every linked id but the roots, and its component's smallest id."""
@@ -45,20 +51,32 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.array(ids, np.int64)), pa.array(np.array(roots, np.int64))], names=["id", "root"])
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Ids that hang on a smaller one: (id, root), root being the component's smallest id.
 
     ``links`` has the columns id and root, in either order. Ids that are their component's
     smallest, or have no link, do not occur as ``id``.
     """
-    links = staged(links.select("id", "root").mapInArrow(_contract, "id long, root long"), "stars")
+    links = staged(links.select("id", "root").mapInArrow(_contract, _LINK), "stars")
     while True:
-        hung = links.select("id", "root").union(links.select(F.col("root").alias("id"), "root"))
-        least = hung.groupBy("id").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-        if least.filter("least < most").isEmpty():
+        tasks = math.ceil(links.count() / task_links)
+        links = staged(links.repartition(max(tasks, 1)).mapInArrow(_contract, _LINK), "stars")
+        if tasks <= 1 or _all_stars(links):
             return links.distinct()
-        # Every id, and every root that hangs on another one, moves to the smallest root known of it.
-        least = least.select(F.col("id").alias("known"), "least")
-        moved = links.join(least, F.col("id") == F.col("known")).select("id", "root", "least")
-        moved = moved.select("id", F.col("least").alias("root")).union(moved.select(F.col("root").alias("id"), F.col("least").alias("root")))
-        links = staged(moved.filter("id <> root").distinct().mapInArrow(_contract, "id long, root long"), "stars")
+        # Larger neighbours of every id, then its smaller ones, move to the smallest id it knows.
+        both = links.union(links.select("root", "id"))
+        links = _moved(both, F.col("root") > F.col("id"))
+        links = staged(_moved(links.union(links.select("id", "id")), F.lit(True)), "moved-links")
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every id has one root and no root hangs on another."""
+    hung = links.union(links.select("root", "root"))
+    return hung.groupBy("id").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most").isEmpty()
+
+
+def _moved(links: DataFrame, which: Column) -> DataFrame:
+    """Links from the roots of each id for which ``which`` holds to the smallest of the id and its roots."""
+    least = links.groupBy("id").agg(F.least(F.min("root"), F.first("id")).alias("least")).withColumnRenamed("id", "known")
+    moved = links.join(least, F.col("id") == F.col("known")).filter(which)
+    return moved.select(F.col("root").alias("id"), F.col("least").alias("root")).filter("id <> root").distinct()

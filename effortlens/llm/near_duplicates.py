@@ -193,7 +193,8 @@ def _confirmed(members: DataFrame, sized: DataFrame, words: int, percent: int) -
             second += ids[a:b][other].tolist()
         return _star_table(first, second)
 
-    texts = sized.join(members.withColumnRenamed("doc_id", "member"), F.col("doc_id") == F.col("member"))
+    # Members grow with the corpus, so they are never broadcast, small as they may be here.
+    texts = sized.join(members.withColumnRenamed("doc_id", "member").hint("merge"), F.col("doc_id") == F.col("member"))
     return texts.select("doc_id", "text", "unit", F.pmod("unit", F.lit(tasks)).alias("task")).groupBy("task").applyInArrow(confirm, "id long, root long")
 
 
@@ -201,24 +202,24 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     """One row per document: doc_id, n_shingles, component_id (smallest doc_id reachable), kept."""
     columns = _columns(documents)
     signed = staged(signatures(columns, words), "signatures")
-    classes = staged(
-        signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("class_id")), "classes"
-    )
-    distinct = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    # One row per distinct set, that of its smallest doc_id.
+    first = F.min(F.struct("doc_id", "bands", "signature")).alias("first")
+    classes = signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles").agg(first)
+    classes = staged(classes.select("set_a", "set_b", "n_shingles", "first.*"), "classes")
 
-    rows = distinct.select("doc_id", F.explode("bands").alias("band"))
+    rows = classes.select("doc_id", F.explode("bands").alias("band"))
     groups = rows.groupBy("band").agg(F.count("*").alias("band_rows"), F.min("doc_id").alias("least")).filter("band_rows > 1")
     shared = staged(rows.join(groups, "band"), "shared-bands")
     tasks = max(columns.sparkSession.sparkContext.defaultParallelism, math.ceil(shared.count() / TASK_ROWS))
-    compared = shared.filter(F.col("band_rows") <= BAND_ROWS).join(distinct.select("doc_id", "signature"), "doc_id")
+    compared = shared.filter(F.col("band_rows") <= BAND_ROWS).join(classes.select("doc_id", "signature"), "doc_id")
     compared = compared.select("doc_id", "band", "signature", F.pmod("band", F.lit(tasks)).alias("task")).groupBy("task").applyInArrow(_rough_links, "id long, root long")
     whole = shared.filter((F.col("band_rows") > BAND_ROWS) & (F.col("doc_id") > F.col("least"))).select(F.col("doc_id").alias("id"), F.col("least").alias("root"))
     hung = components(compared.union(whole))
     members = hung.union(hung.select("root", "root").distinct()).toDF("doc_id", "cluster")
 
     links = _cluster_links(staged(members, "clusters"), columns, words, percent)
-    reached = components(links).withColumnRenamed("id", "class_id")
-    classes = classes.join(reached, "class_id", "left").select("set_a", "set_b", "n_shingles", F.coalesce("root", "class_id").alias("component"))
+    classes = classes.join(components(links), F.col("doc_id") == F.col("id"), "left")
+    classes = classes.select("set_a", "set_b", "n_shingles", F.coalesce("root", "doc_id").alias("component"))
     found = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b", "n_shingles"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
@@ -226,13 +227,14 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
 
 def _cluster_links(members: DataFrame, columns: DataFrame, words: int, percent: int) -> DataFrame:
     """Confirmed links inside all rough clusters, given as (doc_id, cluster)."""
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / UNIT_DOCUMENTS).alias("parts"), F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot"))
-    placed = members.join(sizes, "cluster").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    part_count = F.ceil(F.count("*") / UNIT_DOCUMENTS).alias("parts")
+    sizes = staged(members.groupBy("cluster").agg(part_count, F.min("doc_id").alias("pivot")).filter("parts > 1"), "large-clusters")
+    if sizes.isEmpty():
+        return _confirmed(members.withColumnRenamed("cluster", "unit"), columns, words, percent)
+    placed = members.join(sizes, "cluster", "left").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))))
     unit = F.xxhash64("cluster", "part").alias("unit")
     small = placed.select("doc_id", unit)
     large = placed.filter("parts > 1")
-    if large.isEmpty():
-        return _confirmed(small, columns, words, percent)
     # Pivots: of each large cluster the documents with the smallest hashes, about PIVOTS of them.
     share = F.lit(float(PIVOTS)) / (F.col("parts") * UNIT_DOCUMENTS)
     is_pivot = (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) < share * (1 << 30)) | (F.col("doc_id") == F.col("pivot"))
@@ -252,5 +254,5 @@ def _cluster_links(members: DataFrame, columns: DataFrame, words: int, percent:
 
 def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with the smallest doc_id of each component, all columns unchanged."""
-    dropped = near_duplicate_components(documents, words, percent).filter("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
+    dropped = near_duplicate_components(documents, words, percent).filter("not kept").select(F.col("doc_id").alias("dropped_id")).distinct().hint("merge")
     return documents.join(dropped, documents["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
