@@ -120,6 +120,6 @@ def mixed_documents(documents: DataFrame, schedules: Sequence[Schedule] = SCHEDU
     """The mix itself: rows of ``documents`` in training order, repeated as often as they are taken."""
     plan = mixing_plan(documents, schedules, most_repeats).select(F.col("doc_id").alias("planned_id"), F.explode("positions").alias("position"))
     # Rows that repeat a doc_id have equal places in the plan; each is taken for itself.
-    plan = plan.distinct()
+    plan = plan.distinct().hint("merge")
     mixed = documents.join(plan, documents["doc_id"].eqNullSafe(plan["planned_id"]))
     return mixed.orderBy(plan["position"], plan["planned_id"]).select(*[documents[f"`{c}`"] for c in documents.columns])

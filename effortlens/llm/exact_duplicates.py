@@ -109,7 +109,7 @@ def _normalised(text) -> F.Column:
 
 
 def _suspect_rows(documents: DataFrame, suspects: DataFrame, how: str) -> DataFrame:
-    ids = suspects.select(F.col("doc_id").alias("suspect_id")).distinct()
+    ids = suspects.select(F.col("doc_id").alias("suspect_id")).distinct().hint("merge")
     return documents.join(ids, documents["doc_id"].eqNullSafe(ids["suspect_id"]), how)
 
 

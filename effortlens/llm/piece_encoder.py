@@ -15,7 +15,9 @@ from tokenizers import Tokenizer
 from effortlens.llm.byte_text import Texts, byte_hashes
 
 _SLOTS = 1 << 20
-_MOST_IDS = 1 << 23
+_MOST_IDS = 1 << 22
+#: The library's results take about a kilobyte for each piece, so few are held at a time.
+_PIECES_AT_ONCE = 4096
 _BEFORE_CUT = np.zeros(256, bool)
 _BEFORE_CUT[0x21:0x7F] = True
 _BEFORE_CUT[0x80:] = True
@@ -73,7 +75,10 @@ class PieceEncoder:
             new, where, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
             at = np.flatnonzero(unknown)[where]
             pieces = [texts.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts[at], ends[at])]
-            lists = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            lists = []
+            for i in range(0, len(pieces), _PIECES_AT_ONCE):
+                encoded = self.tokenizer.encode_batch_fast(pieces[i : i + _PIECES_AT_ONCE], add_special_tokens=False)
+                lists += [np.array(e.ids, np.uint32) for e in encoded]
             count = np.fromiter(map(len, lists), np.int32, len(lists))
             total = int(count.sum())
             if self.used + total > len(self.ids):
@@ -82,7 +87,7 @@ class PieceEncoder:
                     self.ids = np.zeros(total, np.uint32)
                 return self.encode(texts)
             first = self.used + np.cumsum(count) - count
-            self.ids[self.used : self.used + total] = np.fromiter((i for ids in lists for i in ids), np.uint32, total)
+            self.ids[self.used : self.used + total] = np.concatenate(lists)
             self.used += total
         piece_first, piece_count = self.first[slots], self.count[slots].astype(np.int64)
         if unknown.any():

@@ -155,5 +155,5 @@ def quality_scores(documents: DataFrame, labels: DataFrame, held_out: Column, th
 def good_documents(documents: DataFrame, labels: DataFrame, held_out: Column, threshold: float = THRESHOLD) -> DataFrame:
     """``documents`` without those that the classifier rejects, all columns unchanged."""
     rejected = quality_scores(documents, labels, held_out, threshold).filter("predicted = 0")
-    rejected = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
+    rejected = rejected.select(F.col("doc_id").alias("rejected_id")).distinct().hint("merge")
     return documents.join(rejected, documents["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")

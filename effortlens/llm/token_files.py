@@ -37,7 +37,7 @@ from effortlens.llm.piece_encoder import PieceEncoder
 from effortlens.llm.staging import shard_starts
 from effortlens.storage import run_dir
 
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 #: Documents in one task of the ordered write.
 SHARD_ROWS = 20_000
 
