@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A date with '/' read as '-': 4-digit year, 1- or 2-digit month and day, nothing else.
-YMD_TEXT = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# A date with '/' read as '-': 4-digit year, 1- or 2-digit month and day, nothing else. The
+# backslash is doubled for SQL text; \\z, unlike $, does not match before a final line break.
+YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\\z"
 # Three digit groups split by '-' or '/', as the date-text normaliser accepts them.
-THREE_GROUPS = "^([0-9]+)[-/]([0-9]+)[-/]([0-9]+)$"
+THREE_GROUPS = r"^([0-9]+)[-/]([0-9]+)[-/]([0-9]+)\\z"
 
 
 def quote(name: str) -> str:

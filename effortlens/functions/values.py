@@ -13,9 +13,11 @@ def effort_value_sql(text: str) -> str:
     """SQL reading effort text as a double: trimmed, NULL when it is not a number.
 
     ``' 2 '`` is 2, ``'1e1'`` is 10 and ``'NaN'`` is NaN; ``'tbd'``, ``''``, ``'1,5'`` and
-    ``'0.5人天'`` are NULL. ``try_cast`` keeps junk from failing the job under ANSI mode.
+    ``'0.5人天'`` are NULL, and so are ``'2d'`` and ``'2f'``, which a plain cast reads as 2.
+    ``try_cast`` keeps junk from failing the job under ANSI mode.
     """
-    return f"try_cast(trim({text}) AS DOUBLE)"
+    suffixed = r"[0-9.][dDfF]\\s*\\z"
+    return f"CASE WHEN NOT {text} RLIKE '{suffixed}' THEN try_cast(trim({text}) AS DOUBLE) END"
 
 
 def effort_value(column: str) -> Column:

@@ -21,7 +21,6 @@ from effortlens.operators.credits import effort_credits as credits_for
 from effortlens.operators.index import person_index as index_of
 from effortlens.operators.index import project_type_enrich as enrich_index
 from effortlens.operators.index import role_attribution_join as attribute_role
-from effortlens.operators.lookups import broadcast_if_bounded
 from effortlens.operators.lookups import leaver_lookup as leavers_of
 from effortlens.operators.lookups import roster_snapshot as snapshot_of
 from effortlens.operators.periods import (
@@ -390,7 +389,8 @@ def row_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_using(spark: SparkSession, base_dir: str, columns=("userNo",), how: str = "inner") -> DataFrame:
     """Staff list joined to the roster on staff number."""
     joined = relational.join_using(read_table(spark, base_dir, "members"), read_table(spark, base_dir, "roster"), columns, how)
-    return joined.select("userNo", "dept", "memberStatus", "dutyDept", "team", "version")
+    # Semi and anti joins have the staff list's columns only.
+    return joined.select(*[c for c in ("userNo", "dept", "memberStatus", "dutyDept", "team", "version") if c in joined.columns])
 
 
 def join_expr(spark: SparkSession, base_dir: str, year: int = 2021) -> DataFrame:
@@ -417,7 +417,7 @@ def sort_by_department_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     ranks = read_table(spark, base_dir, "dept_order").select(
         F.col("dutyDept").alias("dept"), F.col("deptNo").try_cast("long").alias("_rank")
     )
-    ranked = report.join(broadcast_if_bounded(ranks), "dept", "inner")
+    ranked = report.join(ranks, "dept", "inner")
     order = [
         F.col("version").desc_nulls_last(),
         F.col("_rank").asc_nulls_last(),

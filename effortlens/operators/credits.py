@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from effortlens.functions.dates import quote
 from effortlens.functions.values import is_assigned_sql
 from effortlens.operators.cleaning import fill_missing_keys
-from effortlens.operators.partitioning import spread_narrow_scan
 from effortlens.operators.periods import (
     MONTH_WINDOW,
     PARSED_DATES,
@@ -72,7 +71,7 @@ def _prepared(issues: DataFrame, status_matrix: DataFrame, rules: tuple[EffortRu
 
     Returns the rows and the reader for their staged date values.
     """
-    candidates = spread_narrow_scan(issues.filter(_any_rule_sql(rules)))
+    candidates = issues.filter(_any_rule_sql(rules))
     flagged = with_status_flags(fill_missing_keys(candidates), status_matrix)
     staged = StagedDates(dates)
     used = sorted({name for rule in rules for name in (rule.actual, rule.plan)})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from effortlens.functions.dates import quote
 from effortlens.operators.cleaning import fill_missing_keys
-from effortlens.operators.lookups import broadcast_if_bounded, project_types
+from effortlens.operators.lookups import project_types
 from effortlens.schema import DIMENSIONS, PERSON_KEY, ROLES
 
 
@@ -31,7 +31,7 @@ def person_index(issues: DataFrame) -> DataFrame:
 
 def project_type_enrich(index: DataFrame, projects: DataFrame) -> DataFrame:
     """Add projType to person-index rows: the smallest type of the project, NULL if none."""
-    types = broadcast_if_bounded(project_types(projects))
+    types = project_types(projects)
     return index.join(types, "projNo", "left").select(*PERSON_KEY, "projType")
 
 

@@ -1,8 +1,9 @@
-"""Small lookup tables: size-checked broadcasts and one-row-per-key reductions.
+"""Lookup tables, reduced to one row per key.
 
 Every lookup is reduced to one row per key before it is joined, so a key listed twice can
 never multiply effort. Ties are broken by value, ascending by code point with NULLs last,
-which makes the choice deterministic on any partitioning.
+which makes the choice deterministic on any partitioning. Spark broadcasts a lookup if its size
+estimate is small enough and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -10,33 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is shipped to every task instead of shuffled. Lookups here
-# carry a few short text columns, so this bound keeps a broadcast within tens of megabytes.
-# A session can change it with the setting below.
-BROADCAST_MAX_ROWS = 200_000
-BROADCAST_MAX_ROWS_SETTING = "effortlens.broadcast.maxRows"
-
 # Release label of the roster snapshot the report places people by.
 DEFAULT_RELEASE = "2020年9月份版本"
 # Employment status of staff who have left.
 LEFT_STATUS = "离职"
 
 
-def broadcast_if_bounded(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``lookup`` for a broadcast join only when it holds at most ``max_rows`` rows.
-
-    ``max_rows`` defaults to the session setting ``effortlens.broadcast.maxRows``, else
-    ``BROADCAST_MAX_ROWS``. The check reads at most ``max_rows + 1`` rows. Above the bound
-    the lookup is returned unmarked and Spark plans a shuffle join (or converts it at run
-    time under AQE).
-    """
-    if max_rows is None:
-        max_rows = int(lookup.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING, str(BROADCAST_MAX_ROWS)))
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
-
 def _nulls_last(*columns: str) -> Column:
     """Struct whose ordering sorts by ``columns`` ascending with NULLs last."""
     fields = []
@@ -78,7 +58,9 @@ def placement_by_number(roster: DataFrame, members: DataFrame, release: str = DE
     """
     placed = first_per_key(roster_snapshot(roster, release), "userNo", ("dutyDept", "team"))
     left = first_per_key(leaver_lookup(members), "userNo", ("dept",)).withColumnRenamed("dept", "leaverDept")
-    return placed.join(left, "userNo", "full")
+    # A union keeps Spark's size estimate near the truth, where a full join multiplies it.
+    both = placed.withColumn("leaverDept", F.lit(None).cast("string")).unionByName(left, allowMissingColumns=True)
+    return both.groupBy("userNo").agg(*[F.max(c).alias(c) for c in ("dutyDept", "team", "leaverDept")])
 
 
 def project_types(projects: DataFrame) -> DataFrame:
@@ -92,7 +74,7 @@ def resolve_org(df: DataFrame, placement: DataFrame, number: Column) -> DataFram
     dept is the roster snapshot's dutyDept, else the leaver's dept; team is the roster's
     only. Both are NULL for people in neither lookup.
     """
-    looked_up = broadcast_if_bounded(placement)
+    looked_up = placement
     joined = df.join(looked_up, number == looked_up["userNo"], "left")
     return joined.withColumn("_dept", F.coalesce(looked_up["dutyDept"], looked_up["leaverDept"])).withColumn(
         "_team", looked_up["team"]

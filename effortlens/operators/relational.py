@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from effortlens.operators.lookups import broadcast_if_bounded
 from effortlens.storage import run_dir
 
 JOIN_TYPES = ("inner", "left", "right", "full", "left_semi", "left_anti", "semi", "anti")
@@ -45,7 +44,7 @@ def range_join(points: DataFrame, value: Column, ranges: DataFrame, start: str,
         "_month",
         F.explode(F.sequence(F.trunc(F.col(start), "month"), F.trunc(F.col(end), "month"), F.expr("INTERVAL 1 MONTH"))),
     ).withColumnRenamed(start, "_range_start").withColumnRenamed(end, "_range_end")
-    joined = keyed.join(broadcast_if_bounded(binned), "_month", "inner")
+    joined = keyed.join(binned, "_month", "inner")
     inside = joined.filter(value.between(F.col("_range_start"), F.col("_range_end")))
     return inside.withColumnsRenamed({"_range_start": start, "_range_end": end}).drop("_month")
 

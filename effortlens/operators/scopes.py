@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortlens.operators.lookups import broadcast_if_bounded
 
 # projType words marking priority projects: bank-wide, business-line and architecture change.
 KEY_PROJECT_MARKS = ("全行重点", "专业重点", "IT架构转型")
@@ -44,7 +43,7 @@ INTERNAL_DEPARTMENTS = (
 
 def _projects_semi_join(issues: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Issues whose projNo is among ``qualifying`` project numbers; rows never multiply."""
-    numbers = broadcast_if_bounded(qualifying.select("projNo").distinct())
+    numbers = qualifying.select("projNo").distinct()
     return issues.join(numbers, "projNo", "left_semi").select(*issues.columns)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortlens.operators.lookups import broadcast_if_bounded
 
 # Phase name -> its flag column in the status matrix.
 PHASE_FLAGS = {
@@ -49,7 +48,7 @@ def with_status_flags(issues: DataFrame, status_matrix: DataFrame) -> DataFrame:
     Unknown and NULL statuses keep their rows with every flag false. The classified matrix
     has one row per status, so no issue row is multiplied; it is broadcast when small.
     """
-    flags = broadcast_if_bounded(status_classify(status_matrix).withColumnRenamed("status", "_status"))
+    flags = status_classify(status_matrix).withColumnRenamed("status", "_status")
     joined = issues.join(flags, issues["issueStatus"] == flags["_status"], "left").drop("_status")
     names = [done_column(p) for p in PHASE_FLAGS] + [open_column(p) for p in PHASE_FLAGS]
     return joined.fillna(False, subset=names)
@@ -64,7 +63,7 @@ def status_gate(issues: DataFrame, status_matrix: DataFrame, phase: str = "desig
     qualifying = status_classify(status_matrix).filter(
         F.col(done_column(phase)) | F.col(open_column(phase))
     ).select(F.col("status").alias("issueStatus"))
-    return issues.join(broadcast_if_bounded(qualifying), "issueStatus", "left_semi").select(
+    return issues.join(qualifying, "issueStatus", "left_semi").select(
         "issueId", "issueKey", "issueStatus"
     )
 
@@ -76,5 +75,5 @@ def status_coverage(issues: DataFrame, status_matrix: DataFrame) -> DataFrame:
     """
     used = issues.groupBy(F.col("issueStatus").alias("status")).agg(F.count(F.lit(1)).alias("nRows"))
     known = status_matrix.select(F.col("status").alias("_known")).distinct()
-    joined = used.join(broadcast_if_bounded(known), used["status"] == known["_known"], "left")
+    joined = used.join(known, used["status"] == known["_known"], "left")
     return joined.select("status", "nRows", F.col("_known").isNotNull().alias("listed"))

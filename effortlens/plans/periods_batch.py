@@ -1,11 +1,10 @@
 """The effort report for many accounting periods, written one folder per period, restartable.
 
-All missing periods are computed from one scan of the issues (see
-``effort_credits_by_window``) and written as partitions ``periodStart=<date>`` of one output
-folder with dynamic partition overwrite: a period's folder appears only when the job that
-wrote it commits, and a rerun computes only periods whose folder is missing. A stop part
-way through therefore leaves complete periods and no partial ones, and the rerun neither
-redoes nor duplicates them.
+Missing periods are computed in groups, each from one scan of the issues (see
+``effort_credits_by_window``), and written as partitions ``periodStart=<date>`` of one output
+folder with dynamic partition overwrite. After a group's commit its periods are marked as
+finished, those without rows too. A rerun computes only unmarked periods, so a stop part way
+through costs one group at most and duplicates nothing.
 """
 
 from __future__ import annotations
@@ -21,35 +20,40 @@ from effortlens.schema import REPORT_COLUMNS
 from effortlens.sources.tables import ReportInputs
 
 PERIOD_COLUMN = "periodStart"
+# Folder of marks, one per finished period; a period without rows has no folder of its own.
+FINISHED = "_finished"
+# Periods computed from one scan and committed together.
+PERIODS_PER_COMMIT = 6
 
 
-def _written_periods(spark: SparkSession, output: str) -> set[dt.date]:
-    """Start dates of periods whose partition folder exists under ``output``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(output)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return set()
-    done = set()
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{PERIOD_COLUMN}="):
-            done.add(dt.date.fromisoformat(name.split("=", 1)[1]))
-    return done
+def _folder(spark: SparkSession, path: str):
+    """The Hadoop path and file system of ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _finished_periods(spark: SparkSession, output: str) -> set[dt.date]:
+    """Start dates of the periods marked as finished under ``output``."""
+    marks, fs = _folder(spark, f"{output}/{FINISHED}")
+    return {dt.date.fromisoformat(s.getPath().getName()) for s in fs.listStatus(marks)} if fs.exists(marks) else set()
 
 
 def write_period_reports(
-    inputs: ReportInputs, windows: list[Window], output: str, *, dates=PARSED_DATES
+    inputs: ReportInputs, windows: list[Window], output: str, *, dates=PARSED_DATES, per_commit: int = PERIODS_PER_COMMIT
 ) -> list[Window]:
-    """Write the report of every period of ``windows`` whose folder is missing; return those written."""
+    """Write the report of every unfinished period of ``windows``; return those written."""
     spark = inputs.issues.sparkSession
     ordered = check_disjoint(list(windows))
-    done = _written_periods(spark, output)
+    done = _finished_periods(spark, output)
     missing = [w for w in ordered if w.start not in done]
-    if missing:
-        report = workload_report_by_window(inputs, missing, dates=dates)
+    for first in range(0, len(missing), per_commit):
+        group = missing[first : first + per_commit]
+        report = workload_report_by_window(inputs, group, dates=dates)
         writer = report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(PERIOD_COLUMN).parquet(output)
+        for window in group:
+            mark, fs = _folder(spark, f"{output}/{FINISHED}/{window.start.isoformat()}")
+            fs.mkdirs(mark)
     return missing
 
 

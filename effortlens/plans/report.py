@@ -19,7 +19,6 @@ from effortlens.operators.cleaning import fill_missing_measures
 from effortlens.operators.credits import effort_credits, effort_credits_by_window
 from effortlens.operators.lookups import (
     DEFAULT_RELEASE,
-    broadcast_if_bounded,
     placement_by_number,
     project_types,
     resolve_org,
@@ -89,7 +88,7 @@ def with_org_and_type(
     placement = placement_by_number(roster, members, release)
     placed = resolve_org(sums, placement, employee_number("person"))
     placed = placed.withColumnsRenamed({"_dept": "dept", "_team": "team"})
-    return placed.join(broadcast_if_bounded(project_types(projects)), "projNo", "left")
+    return placed.join(project_types(projects), "projNo", "left")
 
 
 def finish_report(rolled: DataFrame, product_dept: str = PRODUCT_DEPARTMENT, leading=(), *, filled: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from effortlens.functions.dates import quote
 from effortlens.operators.cleaning import fill_missing_measures
 from effortlens.operators.credits import effort_credits
 from effortlens.operators.index import role_people
-from effortlens.operators.lookups import DEFAULT_RELEASE, broadcast_if_bounded, project_types
+from effortlens.operators.lookups import DEFAULT_RELEASE, project_types
 from effortlens.operators.periods import MONTH_WINDOW, PARSED_DATES, Window
 from effortlens.plans.report import (
     PRODUCT_DEPARTMENT,
@@ -44,7 +44,7 @@ def metric_merge(
     A key credited by both test-design rules keeps one row with one TestDesWl.
     """
     merged = metric_sums(_keys_and_credits(issues, status_matrix, window, dates), PERSON_KEY)
-    types = broadcast_if_bounded(project_types(projects))
+    types = project_types(projects)
     return merged.join(types, "projNo", "left").select(*PERSON_KEY, "projType", *METRICS)
 
 

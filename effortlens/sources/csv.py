@@ -7,7 +7,8 @@ lines, so files are read in multi-line mode.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +54,8 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", mode: str = "er
     """Write ``df`` as header CSV in ``encoding``; by default fail if ``path`` exists."""
     if encoding.upper().replace("-", "") not in ("UTF8", "USASCII", "ISO88591", "UTF16"):
         allow_java_charsets(df.sparkSession)
-    options = {k: v for k, v in csv_options(encoding).items() if k not in ("inferSchema", "multiLine", "mode")}
+    keep_blanks = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    options = keep_blanks | {k: v for k, v in csv_options(encoding).items() if k not in ("inferSchema", "multiLine", "mode")}
     df.write.mode(mode).options(**options).csv(path)
 
 
@@ -63,27 +65,32 @@ def named_table_scan(
     locations: Mapping[str, str],
     file_format: str = "parquet",
     encoding: str = EXPORT_ENCODING,
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """Every file in the folder of logical table ``name`` whose file name starts with ``name``.
 
     ``locations`` maps logical names to folders; a name not in it is read as a path. Files
     are header CSV (all text, in ``encoding``) or Parquet (stored types), stacked as one
-    table, so rows repeated across files appear once per file.
+    table by column name, so rows repeated across files appear once per file. A column that
+    some files lack is NULL there; a CSV file that lacks a ``required`` one fails by name.
     """
     if name not in locations:
-        return _read(spark, name, file_format, encoding)
-    folder = locations[name].rstrip("/")
-    return _read(spark, folder, file_format, encoding, glob=f"{name}*")
+        return _read(spark, name, file_format, encoding, required)
+    # The pattern finds files as well as folders of part files.
+    return _read(spark, f"{locations[name].rstrip('/')}/{name}*", file_format, encoding, required)
 
 
-def _read(spark: SparkSession, path: str, file_format: str, encoding: str, glob: str | None = None) -> DataFrame:
-    reader = spark.read
-    if glob is not None:
-        reader = reader.option("pathGlobFilter", glob)
+def _read(spark: SparkSession, path: str, file_format: str, encoding: str, required: Sequence[str] = ()) -> DataFrame:
     if file_format == "parquet":
-        return reader.parquet(path)
-    if file_format == "csv":
-        if encoding.upper().replace("-", "") not in ("UTF8", "USASCII", "ISO88591", "UTF16"):
-            allow_java_charsets(spark)
-        return reader.options(**csv_options(encoding)).csv(path)
-    raise ValueError(f"unknown file format {file_format!r}; expected 'parquet' or 'csv'")
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    if file_format != "csv":
+        raise ValueError(f"unknown file format {file_format!r}; expected 'parquet' or 'csv'")
+    # Spark binds CSV columns by position, so files are read together only if their headers agree.
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for row in spark.read.format("binaryFile").load(path).select("path").orderBy("path").toLocalIterator():
+        header = tuple(csv_scan(spark, row.path, encoding).columns)
+        if missing := [c for c in required if c not in header]:
+            raise ValueError(f"{row.path} lacks the columns {', '.join(missing)}")
+        by_header.setdefault(header, []).append(row.path)
+    parts = [spark.read.options(**csv_options(encoding)).csv(paths) for paths in by_header.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

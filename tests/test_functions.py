@@ -85,3 +85,14 @@ def test_employee_number(spark):
     cases = {"Name(123456789)": "123456789", "[]": "[", "张三(100000001) ": "00000001)", "0": "", "李四": "李"}
     rows = _one_column(spark, cases).selectExpr("v", f"{employee_number_sql('v')} AS n").collect()
     assert {r.v: r.n for r in rows} == cases
+
+
+def test_line_breaks_and_number_suffixes_are_junk(spark):
+    from effortlens.functions.dates import normalize_date_text_sql, parse_date_sql
+    from effortlens.functions.values import effort_value_sql
+
+    dates = spark.createDataFrame([("2021/07/05\n",), ("2021-7-5",)], "t string")
+    rows = dates.selectExpr(f"{parse_date_sql('t')} AS day", f"{normalize_date_text_sql('t')} AS text").collect()
+    assert [(str(r.day), r.text) for r in rows] == [("None", None), ("2021-07-05", "2021/07/05")]
+    efforts = spark.createDataFrame([("2d",), ("2f",), ("2.D ",), ("1e1",), (" 2 ",), (None,)], "t string")
+    assert [r.v for r in efforts.selectExpr(f"{effort_value_sql('t')} AS v").collect()] == [None, None, None, 10.0, 2.0, None]

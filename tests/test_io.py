@@ -108,3 +108,22 @@ def test_missing_columns_are_named(spark, scratch_dir):
     locations = {name: folder for name in ("issues", "status_matrix", "projects", "roster", "members")}
     with pytest.raises(MissingColumnsError, match="designFpd, testEndDate"):
         run_report_export(spark, locations, os.path.join(scratch_dir, "never"))
+
+
+def test_csv_keeps_blanks_at_the_edges(spark, scratch_dir):
+    from effortlens.sources.csv import csv_scan_gbk, write_csv
+
+    rows = [(" 否", "x "), ("是 ", " ")]
+    write_csv(spark.createDataFrame(rows, "a string, b string"), f"{scratch_dir}/padded", "GBK")
+    assert sorted(map(tuple, csv_scan_gbk(spark, f"{scratch_dir}/padded").collect())) == sorted(rows)
+
+
+def test_csv_files_of_one_table_are_read_by_column_name(spark, scratch_dir):
+    from effortlens.sources.csv import named_table_scan, write_csv
+
+    write_csv(spark.createDataFrame([("1", "a")], "k string, v string").coalesce(1), f"{scratch_dir}/t_1.csv")
+    write_csv(spark.createDataFrame([("b", "2", "new")], "v string, k string, extra string").coalesce(1), f"{scratch_dir}/t_2.csv")
+    scan = named_table_scan(spark, "t", {"t": scratch_dir}, "csv", "UTF-8", required=["k", "v"])
+    assert sorted((r.k, r.v, r.extra) for r in scan.collect()) == [("1", "a", None), ("2", "b", "new")]
+    with pytest.raises(ValueError, match="extra"):
+        named_table_scan(spark, "t", {"t": scratch_dir}, "csv", "UTF-8", required=["extra"])
