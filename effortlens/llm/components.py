@@ -57,7 +57,7 @@ def components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     ``links`` has the columns id and root, in either order. Ids that are their component's
     smallest, or have no link, do not occur as ``id``.
     """
-    links = staged(links.select("id", "root").mapInArrow(_contract, _LINK), "stars")
+    links = staged(links.select("id", "root"), "links")
     while True:
         tasks = math.ceil(links.count() / task_links)
         links = staged(links.repartition(max(tasks, 1)).mapInArrow(_contract, _LINK), "stars")

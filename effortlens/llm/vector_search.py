@@ -11,7 +11,8 @@ rows share costs no more than any other. Queries meet shards in blocks of bounde
 
 Defined cases: vectors that are null, empty, or hold null or non-finite components take no part.
 Only vectors of equal length are compared. Equal scores rank by vec_id. Rows that repeat a
-vec_id are rows of their own, but no query finds its own id. Scores beyond 64 bits are clipped.
+vec_id are rows of their own, but no query finds its own id. Scores beyond 64 bits count as the
+largest or smallest that fits.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ class KdTree:
                 members = self.members[node]
                 scores = self.points[members] @ query
                 near = np.arange(len(members)) if floor is None else np.flatnonzero(scores >= floor)
-                found = [(-int(scores[i]), int(other)) for i in near for other in self.ids[members[i]] if other != own]
+                found = [(-max(-_LONG, min(_LONG, int(scores[i]))), int(other)) for i in near for other in self.ids[members[i]] if other != own]
                 best = sorted(best + found)[:k]
                 if len(best) == k:
                     floor = -best[-1][0]
@@ -127,7 +128,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 5, scale: int
             tree = KdTree(both[: len(shard)], shard.column("vec_id").to_numpy(), k)
             ids = queries_table.column("query_id").to_numpy()
             for query, best in zip(ids.tolist(), tree.search(both[len(shard) :], ids, queries_table.column("floor").to_pylist(), k)):
-                found += [(query, other, max(-_LONG, min(_LONG, score))) for score, other in best]
+                found += [(query, other, score) for score, other in best]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), (pa.array(c, pa.int64()) for c in zip(*found) or [()] * 3)))) if found else pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
 
     def meet(some: DataFrame) -> DataFrame:
