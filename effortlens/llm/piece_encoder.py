@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 from effortlens.llm.byte_text import Texts, byte_hashes
 
-_SLOTS = 1 << 20
-_MOST_IDS = 1 << 22
+_SLOTS = 1 << 21
+_MOST_IDS = 1 << 23
 #: The library's results take about a kilobyte for each piece, so few are held at a time.
 _PIECES_AT_ONCE = 4096
 _BEFORE_CUT = np.zeros(256, bool)
@@ -43,7 +43,7 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.hashes = np.zeros(_SLOTS, np.uint64)
-        self.first = np.zeros(_SLOTS, np.int64)
+        self.first = np.zeros(_SLOTS, np.int32)
         self.count = np.zeros(_SLOTS, np.int32)
         self.ids = np.zeros(_MOST_IDS, np.uint32)
         self.used = 0
@@ -89,7 +89,7 @@ class PieceEncoder:
             first = self.used + np.cumsum(count) - count
             self.ids[self.used : self.used + total] = np.concatenate(lists)
             self.used += total
-        piece_first, piece_count = self.first[slots], self.count[slots].astype(np.int64)
+        piece_first, piece_count = self.first[slots].astype(np.int64), self.count[slots].astype(np.int64)
         if unknown.any():
             piece_first[unknown], piece_count[unknown] = first[which], count[which]
             place = (new & np.uint64(_SLOTS - 1)).astype(np.int64)
