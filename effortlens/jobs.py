@@ -38,7 +38,7 @@ from effortlens.operators.staging import write_typed_stage
 from effortlens.operators.status import status_classify as classify_statuses
 from effortlens.operators.status import status_coverage as coverage_of
 from effortlens.operators.status import status_gate as gate_of
-from effortlens.plans import rollup, summaries
+from effortlens.plans import history, rollup, summaries
 from effortlens.plans.as_shipped import as_shipped_report
 from effortlens.plans.periods_batch import read_period_reports, write_period_reports
 from effortlens.plans.report import workload_report
@@ -148,6 +148,16 @@ def rule_hit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.rule_hit_summary(effort_credits(spark, base_dir))
 
 
+def rule_hits_by_period(spark: SparkSession, base_dir: str, year: int = 2021) -> DataFrame:
+    """Credits and effort per rule and accounting period of a year, to watch rules whose use drifts."""
+    return history.rule_hits_by_period(_issues(spark, base_dir), _status(spark, base_dir), accounting_periods(year))
+
+
+def closed_period_restatement(spark: SparkSession, base_dir: str, year: int = 2021) -> DataFrame:
+    """How far each period's effort has moved since it closed, through issues exported later."""
+    return history.closed_period_restatement(read_table(spark, base_dir, "issue_history"), _status(spark, base_dir), accounting_periods(year))
+
+
 def workload_metric(spark: SparkSession, base_dir: str, metric: str, window: Window = MONTH_WINDOW) -> DataFrame:
     """One metric per person and the issue's six dimensions: its rules only, summed."""
     credits = credits_for(_issues(spark, base_dir), _status(spark, base_dir), window, rules=rules_for(metric))
@@ -502,6 +512,16 @@ def issues_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_snapshot(_issues(spark, base_dir))
 
 
+def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each change of an issue's status between exported snapshots, to audit late re-exports."""
+    return history.status_transitions(read_table(spark, base_dir, "issue_history"))
+
+
+def release_schedule_slippage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late each release's projects finish their work phases."""
+    return history.release_schedule_slippage(_issues(spark, base_dir))
+
+
 def issues_latest_stream(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
     """The newest snapshot per issue, kept by a stream over the issue export files."""
     folder = state or run_dir(spark, "latest-stream")

@@ -55,13 +55,13 @@ def _applies_sql(rule: EffortRule) -> str:
     return f"({rule.predicate}) AND {is_assigned_sql(quote(rule.role))}"
 
 
-def _explode_met(prepared: DataFrame, entries: str) -> DataFrame:
+def _explode_met(prepared: DataFrame, entries: str, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-NULL element of the per-row credit array, its fields as columns.
 
     A plain explode and NULL filter rather than a higher-order ``filter``: lambda functions
     run interpreted, while this stays inside whole-stage code generation.
     """
-    keys = ["issueId", *[quote(d) for d in DIMENSIONS]]
+    keys = ["issueId", *[quote(d) for d in DIMENSIONS + carried]]
     exploded = prepared.selectExpr(*keys, f"explode({entries}) AS _credit").filter("_credit IS NOT NULL")
     return exploded.selectExpr(*keys, "_credit.*")
 
@@ -110,13 +110,14 @@ def effort_credits_by_window(
     *,
     rules: tuple[EffortRule, ...] = RULES,
     dates=PARSED_DATES,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Credits for several disjoint windows in one pass over the issues.
 
     Each tested date lies in at most one window, so a rule places an issue row in at most
     two windows (one per tested date); a window named twice yields one credit. Columns:
     periodStart, periodEnd, then those of ``effort_credits``. For every single window the
-    rows equal ``effort_credits`` for that window.
+    rows equal ``effort_credits`` for that window. Issue columns named in ``carried`` follow.
     """
     ordered = check_disjoint(list(windows))
     prepared, staged = _prepared(issues, status_matrix, rules, dates)
@@ -128,11 +129,12 @@ def effort_credits_by_window(
             entries.append(
                 f"CASE WHEN {_applies_sql(rule)} AND ({position}) IS NOT NULL THEN {_credit_sql(rule, position)} END"
             )
-    exploded = _explode_met(prepared, f"array_distinct(array({', '.join(entries)}))")
+    exploded = _explode_met(prepared, f"array_distinct(array({', '.join(entries)}))", carried)
     starts = ", ".join(f"DATE'{w.start.isoformat()}'" for w in ordered)
     ends = ", ".join(f"DATE'{w.end.isoformat()}'" for w in ordered)
     return exploded.selectExpr(
         f"element_at(array({starts}), window + 1) AS periodStart",
         f"element_at(array({ends}), window + 1) AS periodEnd",
         *CREDIT_COLUMNS,
+        *carried,
     )

@@ -13,6 +13,7 @@ from importlib.resources import files
 from string import Template
 
 from effortlens.operators.periods import MONTH_WINDOW, WEEK_WINDOW, Window, accounting_periods, previous_period
+from effortlens.plans.history import PHASE_DATES, STATUS_TRANSITIONS_SQL
 from effortlens.schema import METRICS
 
 _DIMS = "dept, team, version, projName, projNo, appShortName"
@@ -88,6 +89,30 @@ def _period_block(window: Window) -> str:
     )
 
 
+def _rule_hits_block(window: Window, rules: str) -> str:
+    hits = _credits("SELECT rule, count(*) AS nCredits, sum(effort) AS effort FROM effort_credits GROUP BY rule", window)
+    return (
+        f"SELECT DATE '{window.start}' AS periodStart, DATE '{window.end}' AS periodEnd, t.rule, t.metric, "
+        f"coalesce(h.nCredits, 0) AS nCredits, h.effort FROM (VALUES {rules}) AS t(rule, metric) LEFT JOIN ({hits}) AS h USING (rule)"
+    )
+
+
+def _restatement_block(window: Window) -> str:
+    """Credits of the issue states at the period's close and of the final ones, each picked on its own."""
+    newest = "QUALIFY row_number() OVER (PARTITION BY issueId ORDER BY updated DESC) = 1"
+    known = f"FROM issue_history WHERE updated < DATE '{window.end}' + INTERVAL 1 DAY"
+    at_close = credits_ctes(window, f"(SELECT * {known} {newest})")
+    final = credits_ctes(window, f"(SELECT * FROM issue_history {newest})")
+    return (
+        f"SELECT DATE '{window.start}' AS periodStart, DATE '{window.end}' AS periodEnd, person, metric, sum(a) AS effortAtClose, "
+        "sum(f) AS effortFinal, sum(f) - sum(a) AS change, sum(l) AS lateEffort FROM ("
+        f"SELECT person, metric, coalesce(effort, 0) AS a, 0 AS f, 0 AS l FROM (WITH {at_close} SELECT * FROM effort_credits) "
+        "UNION ALL SELECT person, metric, 0, coalesce(effort, 0), "
+        f"CASE WHEN issueId IN (SELECT issueId {known}) THEN 0 ELSE coalesce(effort, 0) END "
+        f"FROM (WITH {final} SELECT * FROM effort_credits)) GROUP BY person, metric"
+    )
+
+
 _PERSON_INDEX = (
     "person_index AS (SELECT DISTINCT person, dept, team, version, projName, projNo, appShortName FROM ("
     "SELECT unnest([" + ", ".join(f"coalesce({r}, '[]')" for r in _ROLES) + "]) AS person, "
@@ -223,6 +248,9 @@ def reference_sql() -> dict[str, str]:
         f"FROM (VALUES {rules}) AS t(rule, metric) LEFT JOIN (SELECT rule, count(*) AS nCredits, "
         "count(DISTINCT person) AS nPeople, sum(effort) AS effort FROM effort_credits GROUP BY rule) AS h USING (rule)"
     )
+    sql["rule_hits_by_period"] = "\nUNION ALL\n".join(_rule_hits_block(w, rules) for w in accounting_periods(2021))
+    sql["closed_period_restatement"] = "\nUNION ALL\n".join(_restatement_block(w) for w in accounting_periods(2021))
+    sql["status_transitions"] = STATUS_TRANSITIONS_SQL
     sql["person_index"] = f"WITH {_PERSON_INDEX} SELECT {_KEY} FROM person_index"
     sql["project_type_enrich"] = (
         f"WITH {_PERSON_INDEX} SELECT i.person, i.dept, i.team, i.version, i.projName, i.projNo, i.appShortName, "
@@ -355,6 +383,16 @@ def reference_sql() -> dict[str, str]:
     sql["issues_typed_stage"] = f"SELECT * REPLACE ({', '.join(typed)}) FROM issues"
     latest = "SELECT * FROM issues QUALIFY row_number() OVER (PARTITION BY issueId ORDER BY updated DESC) = 1"
     sql["issues_latest_snapshot"] = latest
+    sql["release_schedule_slippage"] = (
+        "SELECT version, projNo, phase, count(*) AS nPlanned, count(actual) AS nFinished, count(*) FILTER (actual > plan) AS nLate, "
+        "avg(actual - plan) AS avgDaysLate FROM ("
+        + " UNION ALL ".join(
+            f"SELECT coalesce(version, '[]') AS version, coalesce(projNo, '[]') AS projNo, '{phase}' AS phase, "
+            f"{_parsed(actual)} AS actual, {_parsed(plan)} AS plan FROM ({latest})"
+            for phase, actual, plan in PHASE_DATES
+        )
+        + ") WHERE plan IS NOT NULL GROUP BY version, projNo, phase"
+    )
     sql["issues_latest_stream"] = latest
     sql["named_table_scan"] = "SELECT * FROM issues"
     sql["issues_export_ingest"] = "SELECT * FROM issues"

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("issues", "status_matrix", "projects", "roster", "members", "dept_order")
+TABLES = ("issues", "issue_history", "status_matrix", "projects", "roster", "members", "dept_order")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
