@@ -9,6 +9,7 @@ wrote, read back. Parameters keep the defaults of the monthly report.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ from effortlens.operators.staging import write_typed_stage
 from effortlens.operators.status import status_classify as classify_statuses
 from effortlens.operators.status import status_coverage as coverage_of
 from effortlens.operators.status import status_gate as gate_of
-from effortlens.plans import history, rollup, summaries
+from effortlens.plans import audit, history, rollup, summaries
 from effortlens.plans.as_shipped import as_shipped_report
 from effortlens.plans.periods_batch import read_period_reports, write_period_reports
 from effortlens.plans.report import workload_report
@@ -93,6 +94,13 @@ def workload_report_as_shipped(spark: SparkSession, base_dir: str) -> DataFrame:
     return as_shipped_report(load_report_inputs(spark, base_dir))
 
 
+def report_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the original monthly numbers differ from the repaired ones, fault by fault, over both issue exports."""
+    inputs = load_report_inputs(spark, base_dir)
+    exports = inputs.issues.unionByName(read_table(spark, base_dir, "issue_history"))
+    return audit.report_reconciliation(dataclasses.replace(inputs, issues=exports))
+
+
 def workload_report_all_periods(spark: SparkSession, base_dir: str, year: int = 2021, output: str | None = None) -> DataFrame:
     """The report for every accounting period ending in ``year``, one folder per period.
 
@@ -158,6 +166,14 @@ def closed_period_restatement(spark: SparkSession, base_dir: str, year: int = 20
     return history.closed_period_restatement(read_table(spark, base_dir, "issue_history"), _status(spark, base_dir), accounting_periods(year))
 
 
+def effort_leakage(spark: SparkSession, base_dir: str, year: int = 2021) -> DataFrame:
+    """What became of all recorded effort in a year's reports, and what kept the rest out."""
+    periods = accounting_periods(year)
+    span = Window(periods[0].start, periods[-1].end)
+    roster, members = read_table(spark, base_dir, "roster"), read_table(spark, base_dir, "members")
+    return audit.effort_leakage(_issues(spark, base_dir), _status(spark, base_dir), roster, members, span)
+
+
 def workload_metric(spark: SparkSession, base_dir: str, metric: str, window: Window = MONTH_WINDOW) -> DataFrame:
     """One metric per person and the issue's six dimensions: its rules only, summed."""
     credits = credits_for(_issues(spark, base_dir), _status(spark, base_dir), window, rules=rules_for(metric))

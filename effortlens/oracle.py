@@ -251,6 +251,17 @@ def reference_sql() -> dict[str, str]:
     sql["rule_hits_by_period"] = "\nUNION ALL\n".join(_rule_hits_block(w, rules) for w in accounting_periods(2021))
     sql["closed_period_restatement"] = "\nUNION ALL\n".join(_restatement_block(w) for w in accounting_periods(2021))
     sql["status_transitions"] = STATUS_TRANSITIONS_SQL
+    year = accounting_periods(2021)
+    snapshots = "(SELECT * REPLACE (issueId || ' ' || updated AS issueId) FROM issues)"
+    sql["effort_leakage"] = Template(_text("effortlens.plans", "effort_leakage.sql")).substitute(
+        credits=credits_ctes(Window(year[0].start, year[-1].end), snapshots), org=_ORG
+    )
+    exports = "(SELECT * FROM issues UNION ALL BY NAME SELECT * FROM issue_history)"
+    sql["report_reconciliation"] = Template(_text("effortlens.plans", "report_reconciliation.sql")).substitute(
+        monthly=_report(MONTH_WINDOW, exports),
+        text_dates=_report(MONTH_WINDOW, exports, text_dates=True),
+        text_credits=credits_ctes(MONTH_WINDOW, exports, text_dates=True),
+    )
     sql["person_index"] = f"WITH {_PERSON_INDEX} SELECT {_KEY} FROM person_index"
     sql["project_type_enrich"] = (
         f"WITH {_PERSON_INDEX} SELECT i.person, i.dept, i.team, i.version, i.projName, i.projNo, i.appShortName, "
