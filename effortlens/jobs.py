@@ -257,13 +257,12 @@ def wl_research(spark: SparkSession, base_dir: str, window: Window = MONTH_WINDO
 
 
 def union_all(spark: SparkSession, base_dir: str, window: Window = MONTH_WINDOW) -> DataFrame:
-    """The two test-design rule sums stacked without merging: a key in both appears twice."""
-    issues, status = _issues(spark, base_dir), _status(spark, base_dir)
-    parts = []
-    for rule in rules_for("TestDesWl"):
-        credits = credits_for(issues, status, window, rules=(rule,))
-        parts.append(credits.groupBy(*PERSON_KEY).agg(F.sum("effort").alias("TestDesWl")))
-    return relational.union_all(parts[0], parts[1])
+    """The two test-design rule sums stacked without merging: a key in both appears twice.
+
+    Grouping by the rule as well gives the stack from one scan of the issues.
+    """
+    credits = credits_for(_issues(spark, base_dir), _status(spark, base_dir), window, rules=rules_for("TestDesWl"))
+    return credits.groupBy("rule", *PERSON_KEY).agg(F.sum("effort").alias("TestDesWl")).drop("rule")
 
 
 # --- intermediate stages of the report --------------------------------------------------

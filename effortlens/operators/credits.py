@@ -25,7 +25,7 @@ from effortlens.operators.periods import (
 )
 from effortlens.operators.rules import RULES, EffortRule
 from effortlens.operators.status import with_status_flags
-from effortlens.schema import DIMENSIONS
+from effortlens.schema import DIMENSIONS, ROLES
 
 CREDIT_COLUMNS = ("issueId", "rule", "metric", "person") + DIMENSIONS + ("effort",)
 
@@ -67,12 +67,11 @@ def _explode_met(prepared: DataFrame, entries: str, carried: tuple[str, ...] = (
 
 
 def _prepared(issues: DataFrame, status_matrix: DataFrame, rules: tuple[EffortRule, ...], dates):
-    """Issue rows meeting some rule predicate: keys filled, status flags and date values added.
+    """Issue rows with keys filled, status flags and date values added.
 
     Returns the rows and the reader for their staged date values.
     """
-    candidates = issues.filter(_any_rule_sql(rules))
-    flagged = with_status_flags(fill_missing_keys(candidates), status_matrix)
+    flagged = with_status_flags(fill_missing_keys(issues), status_matrix)
     staged = StagedDates(dates)
     used = sorted({name for rule in rules for name in (rule.actual, rule.plan)})
     return staged.stage(flagged, used), staged
@@ -85,22 +84,28 @@ def effort_credits(
     *,
     rules: tuple[EffortRule, ...] = RULES,
     dates=PARSED_DATES,
+    with_people: bool = False,
 ) -> DataFrame:
     """One row per issue row (copies count) and rule it meets in ``window``.
 
     Columns: issueId, rule, metric, person (the role's text), the six dimensions and
     effort (double or NULL). NULL roles and dimensions read as '[]'; a role of '0' earns
     nothing. Grouping by metric, person and dimensions and summing effort gives the
-    effort metrics.
+    effort metrics. ``with_people`` adds a row without rule, metric and effort for every role of
+    every issue, so one scan gives both the credits and the people they may go to.
     """
-    prepared, staged = _prepared(issues, status_matrix, rules, dates)
-    entries = ", ".join(
+    source = issues if with_people else issues.filter(_any_rule_sql(rules))
+    prepared, staged = _prepared(source, status_matrix, rules, dates)
+    entries = [
         f"CASE WHEN {_applies_sql(rule)} AND "
         f"{policy_test_sql(rule.policy, rule.phase, rule.actual, rule.plan, window, staged)} "
         f"THEN {_credit_sql(rule)} END"
         for rule in rules
-    )
-    return _explode_met(prepared, f"array({entries})").select(*CREDIT_COLUMNS)
+    ]
+    if with_people:
+        none = "CAST(NULL AS STRING)"
+        entries += [f"named_struct('rule', {none}, 'metric', {none}, 'person', {quote(r)}, 'effort', CAST(NULL AS DOUBLE))" for r in ROLES]
+    return _explode_met(prepared, f"array({', '.join(entries)})").select(*CREDIT_COLUMNS)
 
 
 def effort_credits_by_window(
@@ -120,7 +125,7 @@ def effort_credits_by_window(
     rows equal ``effort_credits`` for that window. Issue columns named in ``carried`` follow.
     """
     ordered = check_disjoint(list(windows))
-    prepared, staged = _prepared(issues, status_matrix, rules, dates)
+    prepared, staged = _prepared(issues.filter(_any_rule_sql(rules)), status_matrix, rules, dates)
     indexes = StagedWindowIndexes(staged, ordered)
     prepared = indexes.stage(prepared, sorted({name for rule in rules for name in (rule.actual, rule.plan)}))
     entries = []

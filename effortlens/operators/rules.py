@@ -108,18 +108,9 @@ RULES: tuple[EffortRule, ...] = (
     EffortRule("19", "ResearchWl", "issueType = '研究任务'", "personInCharge", ("fpd",), *_ANALYSIS),
 )
 
-RULE_IDS = tuple(rule.rule_id for rule in RULES)
-
 
 def rules_for(metric: str) -> tuple[EffortRule, ...]:
     """The rules that feed one metric (two for requirements and test design)."""
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}")
     return tuple(rule for rule in RULES if rule.metric == metric)
-
-
-def rule_by_id(rule_id: str) -> EffortRule:
-    for rule in RULES:
-        if rule.rule_id == rule_id:
-            return rule
-    raise ValueError(f"unknown rule {rule_id!r}")

@@ -2,8 +2,8 @@
 
 ``metric_merge`` gives every person-index key its 19 metrics; ``org_rollup`` moves the rows
 to the person's own department and team; the totals follow from it. Instead of joining
-19 metric tables to the index one after another, the index keys and the credits are
-stacked and aggregated once, so each stage costs one shuffle.
+19 metric tables to the index one after another, one scan of the issues gives the index keys
+and the credits, which are aggregated once, so each stage costs one scan and one shuffle.
 """
 
 from __future__ import annotations
@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortlens.functions.dates import quote
 from effortlens.operators.cleaning import fill_missing_measures
 from effortlens.operators.credits import effort_credits
-from effortlens.operators.index import role_people
 from effortlens.operators.lookups import DEFAULT_RELEASE, project_types
 from effortlens.operators.periods import MONTH_WINDOW, PARSED_DATES, Window
 from effortlens.plans.report import (
@@ -27,15 +25,6 @@ from effortlens.schema import METRICS, PERSON_KEY, REPORT_DIMENSIONS, REPORT_KEY
 from effortlens.sources.tables import ReportInputs
 
 
-def _keys_and_credits(issues: DataFrame, status_matrix: DataFrame, window: Window, dates) -> DataFrame:
-    """Index keys (metric NULL) stacked with the credits: person, dimensions, metric, effort."""
-    keys = role_people(issues).selectExpr(
-        *[quote(c) for c in PERSON_KEY], "CAST(NULL AS STRING) AS metric", "CAST(NULL AS DOUBLE) AS effort"
-    )
-    credits = effort_credits(issues, status_matrix, window, dates=dates).select(*PERSON_KEY, "metric", "effort")
-    return keys.unionByName(credits)
-
-
 def metric_merge(
     issues: DataFrame, status_matrix: DataFrame, projects: DataFrame, window: Window = MONTH_WINDOW, *, dates=PARSED_DATES
 ) -> DataFrame:
@@ -43,7 +32,7 @@ def metric_merge(
 
     A key credited by both test-design rules keeps one row with one TestDesWl.
     """
-    merged = metric_sums(_keys_and_credits(issues, status_matrix, window, dates), PERSON_KEY)
+    merged = metric_sums(effort_credits(issues, status_matrix, window, dates=dates, with_people=True), PERSON_KEY)
     types = project_types(projects)
     return merged.join(types, "projNo", "left").select(*PERSON_KEY, "projType", *METRICS)
 
@@ -65,7 +54,7 @@ def org_rollup(
     metrics. Department, team and project type depend only on the person and the project,
     so grouping by the five key columns and looking them up afterwards is the same grouping.
     """
-    stacked = _keys_and_credits(inputs.issues, inputs.status_matrix, window, dates)
+    stacked = effort_credits(inputs.issues, inputs.status_matrix, window, dates=dates, with_people=True)
     sums = metric_sums(stacked, REPORT_KEY, zero_filled=True)
     placed = with_org_and_type(sums, inputs.projects, inputs.roster, inputs.members, release)
     return placed.select(*REPORT_DIMENSIONS, *METRICS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from effortlens import jobs
-from effortlens.operators.relational import range_join, with_position
+from effortlens.operators.relational import join_expr, range_join, union_all, with_position
 from effortlens.plans.summaries import distinct_contributors_approx, person_effort_quantiles_approx
 from effortlens.schema import ROLES
 
@@ -81,11 +81,26 @@ def test_report_plan_scans_issues_once_without_python_or_cartesian_products(spar
         assert operator not in physical
 
 
-def test_lookup_above_the_bound_is_shuffle_joined(spark):
-    from effortlens.operators.lookups import BROADCAST_MAX_ROWS_SETTING
+def test_intermediate_stages_scan_issues_once(spark):
+    for job in (jobs.metric_merge, jobs.org_rollup, jobs.union_all):
+        assert _plan(job(spark, data_dir("sf0.01"))).count("issues.parquet") == 1, job.__name__
+
+
+def test_join_on_a_condition_keeps_unmatched_and_repeated_rows(spark):
+    left = spark.createDataFrame([(1,), (5,), (5,), (None,)], "a int")
+    right = spark.createDataFrame([(3,), (4,), (None,)], "b int")
+    joined = join_expr(left, right, F.col("a") > F.col("b"), "left")
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted([(1, None), (5, 3), (5, 4), (5, 3), (5, 4), (None, None)], key=str)
+
 
+def test_union_all_matches_columns_by_name_and_keeps_copies(spark):
+    first = spark.createDataFrame([(1, "x")], "a int, b string")
+    second = spark.createDataFrame([("x", 1), ("y", 2)], "b string, a int")
+    assert sorted(map(tuple, union_all(first, second).collect())) == [(1, "x"), (1, "x"), (2, "y")]
+
+
+def test_lookup_above_the_bound_is_shuffle_joined(spark):
     report_small = jobs.workload_report_monthly(spark, data_dir("sf0.001"))
-    spark.conf.set(BROADCAST_MAX_ROWS_SETTING, "1")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
@@ -93,6 +108,5 @@ def test_lookup_above_the_bound_is_shuffle_joined(spark):
         assert "BroadcastHashJoin" not in _plan(report_shuffled)
         assert sorted(map(tuple, report_shuffled.collect())) == sorted(map(tuple, report_small.collect()))
     finally:
-        spark.conf.unset(BROADCAST_MAX_ROWS_SETTING)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
