@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from effortlens.llm import (
-    chat_repair, curriculum, exact_duplicates, near_duplicates, packing, quality, repeated_passages, token_files, vector_search,
+    chat_repair, curriculum, divergence, exact_duplicates, near_duplicates, packing, quality, repeated_passages, token_files, vector_search,
+    whitening,
 )
 
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
@@ -81,3 +82,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are equal but for white space, and the one of each that stays."""
     return exact_duplicates.duplicate_groups(_table(spark, folder, "documents"))
+
+
+def language_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts, its distance from its language, and whether it is kept."""
+    return divergence.language_verdicts(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the eight directions of greatest variance, scaled to variance 1."""
+    return whitening.whitened_vectors(_table(spark, folder, "embeddings"))
