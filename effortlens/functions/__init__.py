@@ -1,29 +0,0 @@
-"""Scalar expressions built from Spark built-ins, as SQL text and as ``Column`` objects."""
-
-from effortlens.functions.dates import (
-    normalize_date_text,
-    normalize_date_text_sql,
-    parse_date,
-    parse_date_sql,
-    quote,
-)
-from effortlens.functions.values import (
-    effort_value,
-    effort_value_sql,
-    employee_number,
-    employee_number_sql,
-    is_assigned_sql,
-)
-
-__all__ = [
-    "effort_value",
-    "effort_value_sql",
-    "employee_number",
-    "employee_number_sql",
-    "is_assigned_sql",
-    "normalize_date_text",
-    "normalize_date_text_sql",
-    "parse_date",
-    "parse_date_sql",
-    "quote",
-]

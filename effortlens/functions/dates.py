@@ -1,17 +1,13 @@
 """Expressions that read the date texts of the issue export.
 
 Exports write dates as ``2021/07/05``, ``2021/7/5``, ``2021-07-05 18:30``, `` 2021/07/05 `` and
-also junk such as ``TBD`` or ``2021/02/30``. Each reader exists as Spark SQL text (``*_sql``,
-taking a SQL expression) and as a ``Column`` (taking a column name); both are built-in
-expressions, so they stay inside whole-stage code generation. Building many of them as SQL
-text is much cheaper than composing ``Column`` objects one call at a time.
+also junk such as ``TBD`` or ``2021/02/30``. Each reader gives Spark SQL text for a SQL expression, made
+of built-in functions, so it stays inside whole-stage code generation. Building many of them as
+SQL text is much cheaper than composing ``Column`` objects one call at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # A date with '/' read as '-': 4-digit year, 1- or 2-digit month and day, nothing else. The
 # backslash is doubled for SQL text; \\z, unlike $, does not match before a final line break.
 YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\\z"
@@ -37,11 +33,6 @@ def parse_date_sql(text: str) -> str:
     return f"CASE WHEN {head} RLIKE '{YMD_TEXT}' THEN try_cast({head} AS DATE) END"
 
 
-def parse_date(column: str) -> Column:
-    """The date column ``column`` read as calendar dates (see ``parse_date_sql``)."""
-    return F.expr(parse_date_sql(quote(column)))
-
-
 def normalize_date_text_sql(text: str) -> str:
     """SQL rewriting a date text as zero-padded ``y/MM/dd`` without checking the calendar.
 
@@ -61,8 +52,3 @@ def normalize_date_text_sql(text: str) -> str:
     rewritten = f"CASE WHEN {head} RLIKE '{THREE_GROUPS}' THEN concat_ws('/', {group(1)}, {padded(2)}, {padded(3)}) END"
     keep = f"{text} IS NULL OR NOT (contains({text}, '-') OR contains({text}, '/'))"
     return f"CASE WHEN {keep} THEN {text} ELSE {rewritten} END"
-
-
-def normalize_date_text(column: str) -> Column:
-    """The date column ``column`` rewritten as ``y/MM/dd`` text (see ``normalize_date_text_sql``)."""
-    return F.expr(normalize_date_text_sql(quote(column)))

@@ -20,11 +20,6 @@ def effort_value_sql(text: str) -> str:
     return f"CASE WHEN NOT {text} RLIKE '{suffixed}' THEN try_cast(trim({text}) AS DOUBLE) END"
 
 
-def effort_value(column: str) -> Column:
-    """The effort column ``column`` as doubles (see ``effort_value_sql``)."""
-    return F.expr(effort_value_sql(quote(column)))
-
-
 def employee_number_sql(person: str) -> str:
     """SQL for the staff number inside a person display string such as ``Name(123456789)``.
 

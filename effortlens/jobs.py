@@ -33,23 +33,24 @@ from effortlens.operators.periods import (
     period_filter,
 )
 from effortlens.operators.rules import rules_for
-from effortlens.operators.snapshots import latest_snapshot
 from effortlens.operators.staging import parse_date_columns as parsed_dates_of
 from effortlens.operators.staging import write_typed_stage
 from effortlens.operators.status import status_classify as classify_statuses
 from effortlens.operators.status import status_coverage as coverage_of
 from effortlens.operators.status import status_gate as gate_of
-from effortlens.plans import audit, history, rollup, summaries
+from effortlens.plans import audit, history, people, rollup, summaries
 from effortlens.plans.as_shipped import as_shipped_report
+from effortlens.plans.export import read_exports, write_report
+from effortlens.plans.issue_states import as_states, state_table, states_over_time
 from effortlens.plans.periods_batch import read_period_reports, write_period_reports
 from effortlens.plans.report import workload_report
 from effortlens.schema import ISSUE_COLUMNS, PERSON_KEY, REPORT_COLUMNS, REQUIRED_ISSUE_COLUMNS
 from effortlens.sources.csv import named_table_scan as scan_named
 from effortlens.sources.sinks import csv_timestamped_sink as write_timestamped
-from effortlens.sources.tables import load_report_inputs, read_table, require_columns
+from effortlens.sources.tables import REPORT_INPUT_COLUMNS, load_report_inputs, read_table
 from effortlens.storage import run_dir
 from effortlens.streaming.report import read_streamed_report, start_report_stream
-from effortlens.streaming.snapshots import read_latest_snapshots, start_latest_snapshots
+from effortlens.streaming.snapshots import current_issues, read_latest_snapshots, start_latest_snapshots
 from effortlens.streaming.sources import issue_stream
 
 
@@ -64,24 +65,46 @@ def _status(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- the effort report and its variants -------------------------------------------------
 
 
-def workload_report_monthly(spark: SparkSession, base_dir: str, window: Window = MONTH_WINDOW) -> DataFrame:
-    """Monthly effort report per person, release, project and application."""
-    return workload_report(load_report_inputs(spark, base_dir), window)
+def _report_files(
+    spark: SparkSession, base_dir: str, window: Window, output: str | None, file_format: str, scope=None
+) -> DataFrame:
+    """Compute a report from ``base_dir``, write it as a labelled CSV folder and return the written rows.
+
+    The five tables are Parquet, or header CSV text in GBK for the format ``csv``. An ``output``
+    that exists makes the job fail.
+    """
+    if file_format == "parquet":
+        inputs = load_report_inputs(spark, base_dir)
+    else:
+        inputs = read_exports(spark, dict.fromkeys(REPORT_INPUT_COLUMNS, base_dir), file_format)
+    target = output or f"{run_dir(spark, 'report-files')}/report"
+    return write_report(workload_report(inputs, window, scope=scope), target, window)
+
+
+def workload_report_monthly(
+    spark: SparkSession, base_dir: str, window: Window = MONTH_WINDOW, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Monthly effort report per person, release, project and application, written as a labelled CSV folder."""
+    return _report_files(spark, base_dir, window, output, file_format)
 
 
-def workload_report_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+def workload_report_weekly(spark: SparkSession, base_dir: str, output: str | None = None, file_format: str = "parquet") -> DataFrame:
     """The effort report for the week 2021-07-02..2021-07-08."""
-    return workload_report(load_report_inputs(spark, base_dir), WEEK_WINDOW)
+    return _report_files(spark, base_dir, WEEK_WINDOW, output, file_format)
 
 
-def workload_report_key_projects(spark: SparkSession, base_dir: str) -> DataFrame:
+def workload_report_key_projects(spark: SparkSession, base_dir: str, output: str | None = None, file_format: str = "parquet") -> DataFrame:
     """Monthly report over issues of priority projects only."""
-    return workload_report(load_report_inputs(spark, base_dir), MONTH_WINDOW, scope=scopes.scope_key_projects)
+    return _report_files(spark, base_dir, MONTH_WINDOW, output, file_format, scopes.scope_key_projects)
 
 
-def workload_report_listed_projects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly report over issues of listed projects whose type is not the exclusion mark."""
-    return workload_report(load_report_inputs(spark, base_dir), MONTH_WINDOW, scope=scopes.scope_listed_projects)
+def workload_report_listed_projects(spark: SparkSession, base_dir: str, output: str | None = None, file_format: str = "parquet") -> DataFrame:
+    """Monthly report over issues of listed projects whose type isn't the exclusion mark."""
+    return _report_files(spark, base_dir, MONTH_WINDOW, output, file_format, scopes.scope_listed_projects)
+
+
+def _monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return workload_report(load_report_inputs(spark, base_dir), MONTH_WINDOW)
 
 
 def workload_report_text_dates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,25 +134,30 @@ def workload_report_all_periods(spark: SparkSession, base_dir: str, year: int =
     return read_period_reports(spark, target)
 
 
+def workload_report_subtotals(spark: SparkSession, base_dir: str, year: int = 2021, output: str | None = None) -> DataFrame:
+    """A year's reports added up by department, team, release and project, per period and for the year."""
+    return summaries.workload_report_subtotals(workload_report_all_periods(spark, base_dir, year, output))
+
+
 def workload_report_streaming(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
     """The monthly report kept by a stream over the issue export files, read when caught up."""
     inputs = load_report_inputs(spark, base_dir)
     folder = state or run_dir(spark, "report-stream")
-    query = start_report_stream(issue_stream(spark, base_dir), inputs.status_matrix, f"{folder}/table", f"{folder}/checkpoint")
+    query = start_report_stream(issue_stream(spark, base_dir), inputs, f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
-    return read_streamed_report(spark, f"{folder}/table", inputs.projects, inputs.roster, inputs.members)
+    return read_streamed_report(spark, f"{folder}/table")
 
 
 def department_workload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.department_workload_summary(workload_report_monthly(spark, base_dir))
+    return summaries.department_workload_summary(_monthly_report(spark, base_dir))
 
 
 def project_workload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.project_workload_summary(workload_report_monthly(spark, base_dir))
+    return summaries.project_workload_summary(_monthly_report(spark, base_dir))
 
 
 def person_workload_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.person_workload_totals(workload_report_monthly(spark, base_dir))
+    return summaries.person_workload_totals(_monthly_report(spark, base_dir))
 
 
 def workload_period_over_period(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +165,7 @@ def workload_period_over_period(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def person_effort_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.person_effort_quantiles_approx(workload_report_monthly(spark, base_dir))
+    return summaries.person_effort_quantiles_approx(_monthly_report(spark, base_dir))
 
 
 def distinct_contributors_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,6 +194,28 @@ def closed_period_restatement(spark: SparkSession, base_dir: str, year: int = 20
     return history.closed_period_restatement(read_table(spark, base_dir, "issue_history"), _status(spark, base_dir), accounting_periods(year))
 
 
+def period_effort_forecast(spark: SparkSession, base_dir: str, year: int = 2021) -> DataFrame:
+    """How much effort each period of a year will hold once late exports are in, and how much came."""
+    return history.period_effort_forecast(read_table(spark, base_dir, "issue_history"), _status(spark, base_dir), accounting_periods(year))
+
+
+def application_key_people(spark: SparkSession, base_dir: str, year: int = 2021) -> DataFrame:
+    """Applications that depend on few people, or on people who have left, by a year's credits."""
+    periods = accounting_periods(year)
+    credits = effort_credits(spark, base_dir, Window(periods[0].start, periods[-1].end))
+    return people.application_key_people(credits, read_table(spark, base_dir, "members"))
+
+
+def concurrent_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many tasks each person had at the same time at most, and when."""
+    return people.concurrent_tasks(read_table(spark, base_dir, "issue_history"))
+
+
+def staff_number_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staff numbers that people without a department may have, from their name and digits."""
+    return people.staff_number_repair(org_resolve(spark, base_dir))
+
+
 def effort_leakage(spark: SparkSession, base_dir: str, year: int = 2021) -> DataFrame:
     """What became of all recorded effort in a year's reports, and what kept the rest out."""
     periods = accounting_periods(year)
@@ -430,7 +480,7 @@ def join_expr(spark: SparkSession, base_dir: str, year: int = 2021) -> DataFrame
 
 def sort_multi_key(spark: SparkSession, base_dir: str, columns=("dept", "team", "person")) -> DataFrame:
     """The monthly report with its position in the order of ``columns`` (NULLs first), then key."""
-    report = workload_report_monthly(spark, base_dir)
+    report = _monthly_report(spark, base_dir)
     order = [F.col(c).asc_nulls_first() for c in columns]
     order += [F.col(c).asc_nulls_first() for c in ("version", "projName", "projNo", "appShortName") if c not in columns]
     return relational.with_position(report, order).select(*REPORT_COLUMNS, "position")
@@ -438,7 +488,7 @@ def sort_multi_key(spark: SparkSession, base_dir: str, columns=("dept", "team",
 
 def sort_by_department_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly report of listed departments by release (newest first) and display order."""
-    report = workload_report_monthly(spark, base_dir)
+    report = _monthly_report(spark, base_dir)
     ranks = read_table(spark, base_dir, "dept_order").select(
         F.col("dutyDept").alias("dept"), F.col("deptNo").try_cast("long").alias("_rank")
     )
@@ -508,8 +558,8 @@ def named_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def issues_export_ingest(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Read every issue export file as one table, check the 38 used columns, write it raw."""
-    raw = require_columns(scan_named(spark, "issues", {"issues": base_dir}, "parquet"), REQUIRED_ISSUE_COLUMNS, "issues")
+    """Read every issue export file as one table, check each file for the 38 used columns, write it raw."""
+    raw = scan_named(spark, "issues", {"issues": base_dir}, "parquet", required=REQUIRED_ISSUE_COLUMNS)
     target = output or f"{run_dir(spark, 'issues-ingest')}/issues"
     raw.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target).select(*[c for c in ISSUE_COLUMNS if c in raw.columns], *[c for c in raw.columns if c not in ISSUE_COLUMNS])
@@ -523,8 +573,20 @@ def csv_timestamped_sink(
     return write_timestamped(read_table(spark, base_dir, "dept_order"), target, "dept", run_time)
 
 
-def issues_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest_snapshot(_issues(spark, base_dir))
+def issues_latest_snapshot(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    """Merge the issue export into the stored table of current issues ``state`` and return that table."""
+    table = current_issues(spark, state or run_dir(spark, "current-issues"))
+    table.add(_issues(spark, base_dir))
+    table.compact()
+    return table.read()
+
+
+def issue_state_history(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
+    """Merge the exported history into the stored table of issue states ``state`` and return all states."""
+    table = state_table(spark, state or run_dir(spark, "issue-states"))
+    table.add(as_states(read_table(spark, base_dir, "issue_history")))
+    table.compact()
+    return states_over_time(table.read())
 
 
 def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -542,4 +604,5 @@ def issues_latest_stream(spark: SparkSession, base_dir: str, state: str | None =
     folder = state or run_dir(spark, "latest-stream")
     query = start_latest_snapshots(issue_stream(spark, base_dir), f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
+    current_issues(spark, f"{folder}/table").compact()
     return read_latest_snapshots(spark, f"{folder}/table")

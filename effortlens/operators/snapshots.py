@@ -17,11 +17,3 @@ def latest_snapshot(issues: DataFrame, key: str = "issueId", version: str = "upd
     ranked = issues.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
-
-def merge_snapshots(current: DataFrame, incoming: DataFrame, key: str = "issueId", version: str = "updated") -> DataFrame:
-    """The current table after taking in new snapshots: per key, the newest wins.
-
-    Merging the same snapshots again changes nothing, and a late snapshot older than the
-    current state does not replace it.
-    """
-    return latest_snapshot(current.unionByName(incoming), key, version)

@@ -13,8 +13,11 @@ from importlib.resources import files
 from string import Template
 
 from effortlens.operators.periods import MONTH_WINDOW, WEEK_WINDOW, Window, accounting_periods, previous_period
+from effortlens.plans import people
 from effortlens.plans.history import PHASE_DATES, STATUS_TRANSITIONS_SQL
-from effortlens.schema import METRICS
+from effortlens.plans.issue_states import ISSUE_STATES_SQL
+from effortlens.plans.summaries import WORKLOAD_REPORT_SUBTOTALS_SQL
+from effortlens.schema import ISSUE_COLUMNS, METRICS
 
 _DIMS = "dept, team, version, projName, projNo, appShortName"
 _KEY = "person, " + _DIMS
@@ -262,6 +265,11 @@ def reference_sql() -> dict[str, str]:
         text_dates=_report(MONTH_WINDOW, exports, text_dates=True),
         text_credits=credits_ctes(MONTH_WINDOW, exports, text_dates=True),
     )
+    sql["workload_report_subtotals"] = f"WITH reports AS ({sql['workload_report_all_periods']})\n{WORKLOAD_REPORT_SUBTOTALS_SQL}"
+    content = [c for c in ISSUE_COLUMNS if c not in ("issueId", "updated")]
+    sql["issue_state_history"] = ISSUE_STATES_SQL.format(columns=", ".join(content), packed=", ".join(f"{c} := {c}" for c in content))
+    sql["concurrent_tasks"] = people.CONCURRENT_TASKS_SQL.format(actual=_parsed("actualfinishtime"), plan=_parsed("planFinishDate"))
+    sql["application_key_people"] = people.APPLICATION_KEY_PEOPLE_SQL.format(credits=credits_ctes(Window(year[0].start, year[-1].end)))
     sql["person_index"] = f"WITH {_PERSON_INDEX} SELECT {_KEY} FROM person_index"
     sql["project_type_enrich"] = (
         f"WITH {_PERSON_INDEX} SELECT i.person, i.dept, i.team, i.version, i.projName, i.projNo, i.appShortName, "
@@ -294,6 +302,7 @@ def reference_sql() -> dict[str, str]:
         "LEFT JOIN roster_pick AS r ON substring(p.person, -10, 9) = r.userNo "
         "LEFT JOIN leaver_pick AS l ON substring(p.person, -10, 9) = l.userNo"
     )
+    sql["staff_number_repair"] = people.STAFF_NUMBER_REPAIR_SQL.format(org_resolve=sql["org_resolve"])
     sql["unresolved_people"] = (
         f"WITH {credits_ctes()},\n{_ORG}\nSELECT c.person, substring(c.person, -10, 9) AS empNo, "
         "coalesce(sum(c.effort), 0) AS lostEffort FROM effort_credits AS c "

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +88,45 @@ def closed_period_restatement(history: DataFrame, status_matrix: DataFrame, wind
     )
 
 
+def period_effort_forecast(history: DataFrame, status_matrix: DataFrame, windows: list[periods.Window]) -> DataFrame:
+    """How much effort each period will hold once late exports are in, as forecast at the last period's close.
+
+    A period's effort is known at every monthly close from its own on, from the issues' states at
+    that time. Earlier periods show how effort grows from one age, in months, to the next; a
+    period's known effort times the growth still ahead is what to expect. ``effortFinal`` is what it held
+    as many months after its close as the oldest period has behind it.
+    """
+    n = len(windows)
+    closes = [_close_after(windows, j) for j in range(2 * n - 1)]
+    states = history.withColumn("_from", F.unix_micros(F.col("updated").cast("timestamp")))
+    states = states.withColumn("_until", F.lead("_from").over(Window.partitionBy("issueId").orderBy("_from")))
+    credits = effort_credits_by_window(states, status_matrix, windows, carried=("_from", "_until"))
+    effort = "CASE WHEN isnan(effort) THEN 0D ELSE coalesce(effort, 0D) END"
+    known = [
+        F.expr(f"sum(CASE WHEN _from < {micros} AND (_until IS NULL OR _until >= {micros}) THEN {effort} ELSE 0D END)")
+        for micros in (f"{(close - dt.date(1970, 1, 1)).days * 86_400_000_000}L" for close in closes)
+    ]
+    sums = credits.groupBy("periodStart").agg(F.array(*known).alias("known"))
+    numbered = history.sparkSession.createDataFrame([(p, w.start, w.end) for p, w in enumerate(windows)], "p int, periodStart date, periodEnd date")
+    ages = numbered.join(sums, "periodStart", "left").withColumn("known", F.expr(f"coalesce(slice(known, p + 1, {n}), array_repeat(0D, {n}))"))
+    # Growth from each age to the next, over the periods that had reached both by the last close.
+    growth = ages.selectExpr("p", "known", f"explode(sequence(0, {n - 2})) AS age").filter(f"p <= {n - 2} - age").groupBy("age").agg(
+        F.expr("sum(known[age + 1]) AS later"), F.expr("sum(known[age]) AS sooner")
+    )
+    steps = growth.selectExpr("struct(age, CASE WHEN sooner = 0 THEN 1D ELSE later / sooner END AS growth) AS step").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    ahead = f"aggregate(slice(steps, {n} - p, p), 1D, (product, s) -> product * s.growth)"
+    return ages.join(steps).selectExpr(
+        "periodStart", "periodEnd", f"{n - 1} - p AS ageMonths", f"known[{n - 1} - p] AS effortKnown",
+        f"known[{n - 1} - p] * {ahead} AS effortExpected", f"known[{n - 1}] AS effortFinal",
+    )
+
+
+def _close_after(windows: list[periods.Window], number: int) -> dt.date:
+    """The day after the period ``number`` ends, counting on by months beyond the last of ``windows``."""
+    month = windows[0].end.year * 12 + windows[0].end.month - 1 + number
+    return periods.accounting_period(month // 12, month % 12 + 1).end + dt.timedelta(days=1)
+
+
 def release_schedule_slippage(issues: DataFrame) -> DataFrame:
     """Per release, project and phase: issues planned, finished and late, and the mean days late.
 

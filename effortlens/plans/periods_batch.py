@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from effortlens.operators.periods import PARSED_DATES, Window, check_disjoint
 from effortlens.plans.report import workload_report_by_window
 from effortlens.schema import REPORT_COLUMNS
+from effortlens.sources.stored import hadoop_path
 from effortlens.sources.tables import ReportInputs
 
 PERIOD_COLUMN = "periodStart"
@@ -26,15 +27,9 @@ FINISHED = "_finished"
 PERIODS_PER_COMMIT = 6
 
 
-def _folder(spark: SparkSession, path: str):
-    """The Hadoop path and file system of ``path``."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _finished_periods(spark: SparkSession, output: str) -> set[dt.date]:
     """Start dates of the periods marked as finished under ``output``."""
-    marks, fs = _folder(spark, f"{output}/{FINISHED}")
+    marks, fs = hadoop_path(spark, f"{output}/{FINISHED}")
     return {dt.date.fromisoformat(s.getPath().getName()) for s in fs.listStatus(marks)} if fs.exists(marks) else set()
 
 
@@ -52,7 +47,7 @@ def write_period_reports(
         writer = report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(PERIOD_COLUMN).parquet(output)
         for window in group:
-            mark, fs = _folder(spark, f"{output}/{FINISHED}/{window.start.isoformat()}")
+            mark, fs = hadoop_path(spark, f"{output}/{FINISHED}/{window.start.isoformat()}")
             fs.mkdirs(mark)
     return missing
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effortlens.functions.dates import quote
-from effortlens.functions.values import employee_number
+from effortlens.functions.values import effort_value_sql, employee_number
 from effortlens.operators.cleaning import fill_missing_keys
 from effortlens.operators.lookups import DEFAULT_RELEASE, placement_by_number, resolve_org
 from effortlens.operators.periods import MONTH_WINDOW, Window, previous_period
@@ -52,6 +52,39 @@ def workload_period_over_period(inputs: ReportInputs, current: Window = MONTH_WI
     return pivoted.withColumn("change", F.col("sumAllCur") - F.col("sumAllPrev"))
 
 
+def workload_report_subtotals(reports: DataFrame) -> DataFrame:
+    """Totals by department, team, release and project, per period and for the year, in one table that adds up.
+
+    One aggregation over grouping sets gives all levels. The reports are first added up per person and
+    group, so the rows that it multiplies are no more than people times groups. Columns: level, periodStart (NULL
+    for the year), dept, team, version, projNo, nPeople (distinct persons) and the four totals.
+    """
+    dimensions = ("periodStart", "dept", "team", "version", "projNo")
+    people = reports.groupBy(*dimensions, "person").agg(*[F.sum(t).alias(t) for t in TOTALS])
+    levels = ((), ("dept",), ("dept", "team"), ("version",), ("version", "projNo"))
+    sets = [[*period, *level] for level in levels for period in ((), ("periodStart",))]
+    used = lambda column: F.grouping(column) == 0
+    level = F.when(used("team"), "team").when(used("dept"), "dept").when(used("projNo"), "project").when(used("version"), "release").otherwise("all")
+    totals = people.groupingSets([[F.col(c) for c in s] for s in sets], *dimensions).agg(
+        level.alias("level"), F.countDistinct("person").alias("nPeople"), *[F.sum(t).alias(t) for t in TOTALS]
+    )
+    return totals.select("level", *dimensions, "nPeople", *TOTALS)
+
+
+WORKLOAD_REPORT_SUBTOTALS_SQL = " UNION ALL ".join(
+    f"SELECT '{level}' AS level, {period} AS periodStart, {columns}, count(DISTINCT person) AS nPeople, sum(devWL) AS devWL, "
+    "sum(testWL) AS testWL, sum(otherWL) AS otherWL, sum(sumAll) AS sumAll FROM reports GROUP BY ALL"
+    for level, columns in (
+        ("all", "NULL AS dept, NULL AS team, NULL AS version, NULL AS projNo"),
+        ("dept", "dept, NULL AS team, NULL AS version, NULL AS projNo"),
+        ("team", "dept, team, NULL AS version, NULL AS projNo"),
+        ("release", "NULL AS dept, NULL AS team, version, NULL AS projNo"),
+        ("project", "NULL AS dept, NULL AS team, version, projNo"),
+    )
+    for period in ("CAST(NULL AS DATE)", "reports.periodStart")
+)
+
+
 def person_effort_quantiles_approx(report: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per dept: nPeople and approximate median and 90th percentile of per-person sumAll totals.
 
@@ -101,7 +134,7 @@ def effort_sum(issues: DataFrame) -> DataFrame:
     """General effort (fpd) summed per personInCharge and the six dimensions, no rules or window."""
     filled = fill_missing_keys(issues)
     return filled.groupBy(F.col("personInCharge").alias("person"), "dept", "team", "version", "projName", "projNo", "appShortName").agg(
-        F.sum(F.expr("try_cast(trim(fpd) AS DOUBLE)")).alias("effort")
+        F.sum(F.expr(effort_value_sql("fpd"))).alias("effort")
     )
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effortlens.functions.dates import quote
 from effortlens.operators.periods import Window
+from effortlens.schema import METRICS, TOTALS
 from effortlens.sources.csv import csv_scan, write_csv
 
 # Display labels of the report columns, in report column order.
@@ -73,6 +75,16 @@ def csv_report_sink(report: DataFrame, path: str, window: Window, encoding: str
     write_csv(period_markers(report_labels(report), window), path, encoding=encoding)
 
 
+def read_report(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """A folder written by ``csv_report_sink`` as the report it was: own column names, measures as numbers."""
+    written = csv_scan(spark, path, encoding)
+    names = {label: name for name, label in REPORT_LABELS.items()}
+    measures = METRICS + TOTALS
+    return written.select(
+        *[F.col(quote(c)).cast("double" if names[c] in measures else "string").alias(names[c]) for c in written.columns if c in names]
+    )
+
+
 def timestamped_path(folder: str, name: str, run_time: dt.datetime) -> str:
     """``folder`` + yyyyMMddHHmm of ``run_time`` + '_' + ``name`` + '.csv', with no separator added."""
     return f"{folder}{run_time.strftime('%Y%m%d%H%M')}_{name}.csv"

@@ -15,6 +15,16 @@ from effortlens.schema import (
 )
 
 
+# The five tables the effort report reads, with the columns it needs of each.
+REPORT_INPUT_COLUMNS = {
+    "issues": REQUIRED_ISSUE_COLUMNS,
+    "status_matrix": STATUS_MATRIX_COLUMNS,
+    "projects": PROJECT_COLUMNS,
+    "roster": ROSTER_COLUMNS,
+    "members": MEMBER_COLUMNS,
+}
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns a job reads."""
 
@@ -45,11 +55,8 @@ class ReportInputs:
 
     def checked(self) -> "ReportInputs":
         """Fail early, naming the columns, if any input lacks one the report reads."""
-        require_columns(self.issues, REQUIRED_ISSUE_COLUMNS, "issues")
-        require_columns(self.status_matrix, STATUS_MATRIX_COLUMNS, "status_matrix")
-        require_columns(self.projects, PROJECT_COLUMNS, "projects")
-        require_columns(self.roster, ROSTER_COLUMNS, "roster")
-        require_columns(self.members, MEMBER_COLUMNS, "members")
+        for table, columns in REPORT_INPUT_COLUMNS.items():
+            require_columns(getattr(self, table), columns, table)
         return self
 
 

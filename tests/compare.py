@@ -24,6 +24,8 @@ def _value(v):
         return None
     if isinstance(v, bool):
         return v
+    if isinstance(v, list):
+        return tuple(_value(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"

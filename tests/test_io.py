@@ -6,7 +6,9 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from compare import normalised
 from effortlens.plans.export import run_report_export
 from effortlens.sources.csv import csv_scan, csv_scan_gbk, named_table_scan, write_csv
 from effortlens.sources.sinks import REPORT_LABELS, csv_timestamped_sink, timestamped_path
@@ -95,10 +97,33 @@ def test_report_export_job(spark, scratch_dir):
     assert written.columns == labels + ["开始时间2021/06/26", "结束时间2021/07/25"]
     assert written.count() == workload_report(inputs, MONTH_WINDOW).count() == 3
     assert written.filter(written["开始时间2021/06/26"].isNotNull()).count() == 0
+    assert normalised(computed.collect()) == normalised(workload_report(inputs, MONTH_WINDOW).collect())
     with pytest.raises(Exception):
         run_report_export(spark, locations, output)
 
 
+def test_csv_without_line_breaks_in_cells_is_read_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(20_000).selectExpr("cast(id AS string) AS k", "'杭州\"开发\"一部, x' AS v", "if(id % 2 = 0, '', NULL) AS e")
+    write_csv(rows.coalesce(1), f"{scratch_dir}/plain", "GBK")
+    write_csv(rows.withColumn("v", F.lit("two\nlines")).coalesce(1), f"{scratch_dir}/broken", "GBK")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        plain, broken = csv_scan_gbk(spark, f"{scratch_dir}/plain"), csv_scan_gbk(spark, f"{scratch_dir}/broken")
+        assert plain.select(F.spark_partition_id()).distinct().count() > 1
+        assert normalised(plain.collect()) == normalised(rows.collect())
+        assert broken.count() == 20_000 and broken.filter("v = 'two\nlines'").count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_every_parquet_file_must_have_the_required_columns(spark, scratch_dir):
+    spark.range(2).selectExpr("id", "id AS fpd").write.parquet(f"{scratch_dir}/issues-1.parquet")
+    spark.range(2).write.parquet(f"{scratch_dir}/issues-2.parquet")
+    with pytest.raises(MissingColumnsError, match="issues-2.*fpd"):
+        named_table_scan(spark, "issues", {"issues": scratch_dir}, required=["id", "fpd"])
+
+
 def test_missing_columns_are_named(spark, scratch_dir):
     inputs = golden_inputs(spark)
     folder = os.path.join(scratch_dir, "bad")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from effortlens import jobs
 from effortlens.operators.relational import join_expr, range_join, union_all, with_position
+from effortlens.plans.report import workload_report
 from effortlens.plans.summaries import distinct_contributors_approx, person_effort_quantiles_approx
 from effortlens.schema import ROLES
+from effortlens.sources.tables import load_report_inputs
 
 
 def test_with_position_equals_a_sorted_enumeration(spark):
@@ -52,7 +54,7 @@ def test_distinct_contributors_within_five_percent(spark):
 
 
 def test_effort_quantiles_within_rank_tolerance(spark):
-    report = jobs.workload_report_monthly(spark, data_dir("sf0.01"))
+    report = workload_report(load_report_inputs(spark, data_dir("sf0.01")))
     got = {r.dept: r for r in person_effort_quantiles_approx(report).collect()}
     totals = {}
     for row in report.groupBy("dept", "person").agg(F.sum("sumAll").alias("t")).collect():
@@ -74,7 +76,7 @@ def _plan(df) -> str:
 
 
 def test_report_plan_scans_issues_once_without_python_or_cartesian_products(spark):
-    report = jobs.workload_report_monthly(spark, data_dir("sf0.01"))
+    report = workload_report(load_report_inputs(spark, data_dir("sf0.01")))
     physical = _plan(report)
     assert physical.count("issues.parquet") == 1
     for operator in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):

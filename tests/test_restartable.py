@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compare import normalised
 from conftest import data_dir
 from effortlens.operators.periods import accounting_periods
-from effortlens.operators.snapshots import latest_snapshot, merge_snapshots
+from effortlens.operators.snapshots import latest_snapshot
+from effortlens.plans.issue_states import as_states, state_table, states_over_time
 from effortlens.plans.periods_batch import read_period_reports, write_period_reports
 from effortlens.plans.report import workload_report, workload_report_by_window
+from effortlens.sources.stored import StoredTable
 from effortlens.sources.tables import ReportInputs, load_report_inputs
 from effortlens.streaming.report import read_streamed_report, start_report_stream
-from effortlens.streaming.snapshots import read_latest_snapshots, start_latest_snapshots
+from effortlens.streaming.snapshots import current_issues, read_latest_snapshots, start_latest_snapshots
 from effortlens.streaming.sources import issue_stream
 
 
@@ -43,13 +48,58 @@ def _stage_file(source: str, folder: str, number: int) -> None:
     os.rename(os.path.join(source, part), os.path.join(folder, f"issues-{number}.parquet"))
 
 
-def test_latest_snapshot_merge_is_idempotent_and_ignores_late_rows(spark):
+def _stored_files(spark, table: StoredTable) -> DataFrame:
+    """The rows as they lie in the current folders, without any merge."""
+    return spark.read.parquet(*[os.path.join(table.path, name) for *_, name in table.parts()])
+
+
+def test_merging_snapshots_again_changes_nothing_and_late_ones_lose(spark, scratch_dir):
     issues = spark.read.parquet(os.path.join(data_dir("odd"), "issues.parquet"))
-    current = latest_snapshot(issues)
-    again = merge_snapshots(current, issues)
-    assert normalised(again.collect()) == normalised(current.collect())
-    older = issues.withColumn("updated", F.col("updated") - F.expr("INTERVAL 365 DAYS")).withColumn("summary", F.lit("late"))
-    assert merge_snapshots(current, older).filter("summary = 'late'").count() == 0
+    expected = normalised(latest_snapshot(issues).collect())
+    late = issues.withColumn("updated", F.col("updated") - F.expr("INTERVAL 3650 DAYS")).withColumn("summary", F.lit("late"))
+    table = current_issues(spark, scratch_dir)
+    for batch in (issues, late, issues):
+        table.add(batch)
+        assert normalised(table.read().collect()) == expected
+    table.compact()
+    assert normalised(_stored_files(spark, table).collect()) == expected
+
+
+def test_a_stop_during_a_merge_loses_and_repeats_nothing(spark, scratch_dir):
+    totals = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    batch = lambda i: spark.createDataFrame([("a", 1), ("b", i)], "k string, n long")
+
+    table = StoredTable(spark, scratch_dir, totals, waiting=3)
+    for i in range(3):
+        table.add(batch(i), i)
+    interrupted = StoredTable(spark, scratch_dir, totals, waiting=3)
+    interrupted.merge = lambda rows: totals(rows).withColumn("n", F.assert_true(F.col("k") == "a").cast("long"))
+    with pytest.raises(Exception):
+        interrupted.compact()
+    # The stream delivers its last batch again after the restart.
+    table = StoredTable(spark, scratch_dir, totals, waiting=3)
+    for i in range(2, 9):
+        table.add(batch(i), i)
+        assert len(table.parts()) <= 3
+        assert dict(map(tuple, table.read().collect())) == {"a": i + 1, "b": sum(range(i + 1))}
+    table.compact()
+    assert sorted(map(tuple, _stored_files(spark, table).collect())) == [("a", 9), ("b", 36)]
+    folders = [f for f in os.listdir(scratch_dir) if f.startswith("batches-") and os.path.exists(os.path.join(scratch_dir, f, "_SUCCESS"))]
+    assert len(folders) < 9
+
+
+def test_late_snapshots_split_stored_states(spark, scratch_dir):
+    # Three exports of one made-up issue; the second arrives last.
+    day = lambda n: dt.datetime(2021, 3, n)
+    snapshots = [(1, "open", None, day(1)), (1, "done", None, day(5)), (1, "open", None, day(9)), (2, None, "x", day(2)), (2, None, "x", day(3))]
+    frame = lambda rows: spark.createDataFrame(rows, "issueId long, issueStatus string, fpd string, updated timestamp")
+    table = state_table(spark, scratch_dir)
+    table.add(as_states(frame([snapshots[0], snapshots[2], snapshots[3], snapshots[4]])))
+    states = lambda: sorted(((r.issueId, r.issueStatus, r.validFrom, r.validTo) for r in states_over_time(table.read()).collect()), key=str)
+    assert states() == [(1, "open", day(1), None), (2, None, day(2), None)]
+    for _ in range(2):
+        table.add(as_states(frame([snapshots[1], snapshots[4]])))
+        assert states() == [(1, "done", day(5), day(9)), (1, "open", day(1), day(5)), (1, "open", day(9), None), (2, None, day(2), None)]
 
 
 def test_latest_stream_restart_matches_batch(spark, scratch_dir):
@@ -71,11 +121,11 @@ def test_report_stream_restart_counts_every_row_once(spark, scratch_dir):
     table, checkpoint = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "checkpoint")
     lookups = load_report_inputs(spark, data_dir("sf0.001"))
     _stage_file(staged[0], incoming, 0)
-    start_report_stream(issue_stream(spark, incoming), lookups.status_matrix, table, checkpoint).awaitTermination()
+    start_report_stream(issue_stream(spark, incoming), lookups, table, checkpoint).awaitTermination()
     _stage_file(staged[1], incoming, 1)
     _stage_file(staged[2], incoming, 2)
-    start_report_stream(issue_stream(spark, incoming, max_files_per_trigger=1), lookups.status_matrix, table, checkpoint).awaitTermination()
-    streamed = read_streamed_report(spark, table, lookups.projects, lookups.roster, lookups.members)
+    start_report_stream(issue_stream(spark, incoming, max_files_per_trigger=1), lookups, table, checkpoint).awaitTermination()
+    streamed = read_streamed_report(spark, table)
     batch_inputs = ReportInputs(spark.read.parquet(incoming), lookups.status_matrix, lookups.projects, lookups.roster, lookups.members)
     assert normalised(streamed.collect()) == normalised(workload_report(batch_inputs).collect())
 
