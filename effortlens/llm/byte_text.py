@@ -2,11 +2,13 @@
 
 Words are runs of bytes other than blank, tab, line feed, vertical tab, form feed and
 carriage return. No multi-byte UTF-8 character holds such a byte, so bytes are enough.
-Hashes are 64 bits wide: sums of random values per byte, weighted by powers of an odd number.
+Hashes are 64 bits wide: sums of random values per byte, weighted by powers of an odd number. Long
+spans can be made up so that such sums agree, so these are hashed by BLAKE2 instead.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +17,8 @@ import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
 BLOCK_BYTES = 1 << 20
+#: Bytes from which a span is hashed by BLAKE2.
+LONG_SPAN = 256
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(WHITE_SPACE)] = True
@@ -53,7 +57,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span."""
-    return span_hashes(_BYTE_VALUES[data], starts, ends)
+    hashes = span_hashes(_BYTE_VALUES[data], starts, ends)
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN):
+        digest = hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
 
 
 class Texts:

@@ -5,8 +5,9 @@ in alternation, user first. A turn can be kept, merged into the turn before it,
 role, or preceded by an empty turn. Dynamic programming over the automaton of legal turns finds
 the cheapest repair of the whole conversation.
 
-Turns are range-partitioned by conversation, very long ones also by turn, and cut into parts of at most
-``PART_TURNS`` turns or ``PART_CHARS`` characters. For each part the program gives the cost from
+Turns are range-partitioned by conversation. Conversations of more than ``PART_TURNS`` turns are cut
+where the turn's number passes a multiple of it, and all where a part has ``PART_TURNS`` turns or
+``PART_CHARS`` characters, so the cuts don't depend on how the rows are spread. For each part the program gives the cost from
 every state before it to every state after it; these small tables are chained to find the states
 between the parts. So a conversation of any length is repaired as a whole, yet no task holds it.
 
@@ -99,23 +100,23 @@ _RENDERED = "conv_id long, part int, text string, n_turns int, merged int, relab
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of turns of one conversation, with the cost from each state to each state."""
-    shard, part, conversation, size = 0, 0, None, 0
+    shard, part, place, size = 0, 0, None, 0
     roles: list[str | None] = []
     texts: list[str] = []
 
     def closed() -> pa.RecordBatch:
         costs = [cost for start in range(len(_STATES)) for cost in best_repair(roles, start)[0]]
-        row = [conversation], [shard], [part], [roles], [texts], [costs]
+        row = [place[0]], [shard], [part], [roles], [texts], [costs]
         types = pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.int64())
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(row, types)], names=[c.split()[0] for c in _PART.split(", ")])
 
     for batch in batches:
-        columns = (batch.column(c).to_pylist() for c in ("shard", "conv_id", "role", "text"))
-        for shard_, conv_id, role, text in zip(*columns):
-            if roles and (conv_id != conversation or len(roles) >= PART_TURNS or size >= PART_CHARS):
+        columns = (batch.column(c).to_pylist() for c in ("shard", "conv_id", "stretch", "role", "text"))
+        for shard_, conv_id, stretch, role, text in zip(*columns):
+            if roles and ((conv_id, stretch) != place or len(roles) >= PART_TURNS or size >= PART_CHARS):
                 yield closed()
                 part, roles, texts, size = part + 1, [], [], 0
-            shard, conversation = shard_, conv_id
+            shard, place = shard_, (conv_id, stretch)
             roles.append(role)
             texts.append(text or "")
             size += len(texts[-1])
@@ -164,11 +165,14 @@ def repaired_conversations(turns: DataFrame) -> DataFrame:
     """
     columns = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), F.lower(F.trim("role")).alias("role"), F.col("text").cast("string").alias("text"))
     shards = max(turns.sparkSession.sparkContext.defaultParallelism, math.ceil(turns.count() / TASK_TURNS))
-    order = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("role"), F.col("text")]
-    # Only conversations of more than PART_TURNS turns are split between tasks.
-    stretch = F.floor(F.col("turn") / PART_TURNS).asc_nulls_last()
-    ordered = columns.repartitionByRange(shards, "conv_id", stretch).sortWithinPartitions(*order)
-    parts = staged(ordered.select("conv_id", F.spark_partition_id().alias("shard"), "role", "text").mapInArrow(_parts, _PART), "conversation-parts")
+    long = columns.groupBy(F.col("conv_id").alias("long_id")).count().filter(F.col("count") > PART_TURNS)
+    columns = columns.join(staged(long, "long-conversations"), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    stretch = F.when(F.col("count").isNull(), 0).otherwise(F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(2**63 - 1)))
+    order = [F.col("conv_id"), F.col("stretch"), F.col("turn").asc_nulls_last(), F.col("role"), F.col("text")]
+    # Equal values go to one task, so only conversations of more than PART_TURNS turns are split between tasks.
+    ordered = columns.withColumn("stretch", stretch).repartitionByRange(shards, "conv_id", "stretch").sortWithinPartitions(*order)
+    ordered = ordered.select("conv_id", "stretch", F.spark_partition_id().alias("shard"), "role", "text")
+    parts = staged(ordered.mapInArrow(_parts, _PART), "conversation-parts")
     # Only the small cost tables of a conversation's parts come together in a task.
     tables = parts.select("conv_id", "shard", "part", "costs", F.pmod(F.xxhash64("conv_id"), F.lit(shards)).alias("task"))
     states = tables.groupBy("task").applyInArrow(_chain, "shard int, part int, before int, after int, number int, last int")

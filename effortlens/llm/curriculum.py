@@ -94,6 +94,7 @@ def mixing_plan(documents: DataFrame, schedules: Sequence[Schedule] = SCHEDULES,
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("text").alias("text_hash"),
     ).withColumns({"order": order, "range": F.shiftrightunsigned(order, 64 - _RANGE_BITS)})
     sized = staged(sized, "document-sizes")
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
@@ -103,7 +104,7 @@ def mixing_plan(documents: DataFrame, schedules: Sequence[Schedule] = SCHEDULES,
     of_range = ranges.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("source").alias("of_source"), F.col("range").alias("of_range"), "range_start", "source_size", "schedule", "target"
     )
-    within = Window.partitionBy("source", "range").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "range").orderBy("order", "doc_id", "size", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.col("range_start") + F.coalesce(F.sum("size").over(within), F.lit(0)) + F.col("size") / 2
     placed = sized.join(of_range, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("range") == F.col("of_range")))
     passes = F.transform(F.sequence(F.lit(0), F.lit(most_repeats - 1)), lambda n: F.col("middle") + n * F.col("source_size"))
@@ -112,14 +113,22 @@ def mixing_plan(documents: DataFrame, schedules: Sequence[Schedule] = SCHEDULES,
     for number, schedule in enumerate(schedules):
         positions = F.when(F.col("schedule") == number, F.transform(shares, lambda x: _time_of(schedule, x))).otherwise(positions)
     return placed.withColumn("middle", middle).withColumn("positions", positions).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"), "positions"
+        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"), "positions", "text_hash"
     )
 
 
 def mixed_documents(documents: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, most_repeats: int = 3) -> DataFrame:
     """The mix itself: rows of ``documents`` in training order, repeated as often as they are taken."""
-    plan = mixing_plan(documents, schedules, most_repeats).select(F.col("doc_id").alias("planned_id"), F.explode("positions").alias("position"))
-    # Rows that repeat a doc_id have equal places in the plan; each is taken for itself.
-    plan = plan.distinct().hint("merge")
-    mixed = documents.join(plan, documents["doc_id"].eqNullSafe(plan["planned_id"]))
-    return mixed.orderBy(plan["position"], plan["planned_id"]).select(*[documents[f"`{c}`"] for c in documents.columns])
+    plan = mixing_plan(documents, schedules, most_repeats).select(
+        F.coalesce("doc_id", F.lit(0)).alias("planned_id"), F.col("doc_id").isNull().alias("planned_null"), "source", "text_hash", "positions"
+    )
+    # Rows that repeat a doc_id are told apart by their place in the order of source and text.
+    place = lambda ids, source, text_hash: F.row_number().over(Window.partitionBy(*ids).orderBy(source, text_hash))
+    plan = plan.withColumn("planned_place", place(["planned_id", "planned_null"], F.col("source"), F.col("text_hash")))
+    plan = plan.select("planned_id", "planned_null", "planned_place", F.explode("positions").alias("position")).hint("merge")
+    doc_id = F.col("doc_id").cast("long")
+    rows = documents.select(F.struct("*").alias("document"), F.coalesce(doc_id, F.lit(0)).alias("id"), doc_id.isNull().alias("is_null"), F.col("source").cast("string").alias("by"), F.xxhash64("text").alias("text_hash"))
+    rows = rows.withColumn("place", place(["id", "is_null"], F.col("by"), F.col("text_hash")))
+    # As a difference, the place is checked beside the join's keys, and the texts are shuffled once.
+    same = (F.col("id") == F.col("planned_id")) & (F.col("is_null") == F.col("planned_null")) & (F.col("place") - F.col("planned_place") == 0)
+    return rows.join(plan, same).orderBy("position", "id", "place").select("document.*")

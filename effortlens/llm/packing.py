@@ -184,7 +184,7 @@ def pack_documents(
     pieces = staged(ordered.select("doc_id", "text", F.spark_partition_id().alias("shard")).mapInArrow(pack, schema), "pieces")
     # The first piece of each sequence stands for it.
     firsts = pieces.select("shard", (F.col("offset") == 0).cast("long").alias("sequences"))
-    starts = shard_starts(firsts, "shard", "sequences")
-    return pieces.join(F.broadcast(starts), "shard").select(
+    starts = staged(shard_starts(firsts, "shard", "sequences"), "shard-starts")
+    return pieces.join(starts, "shard").select(
         *names[:5], (F.col("shard_start") + F.col("local_sequence")).alias("sequence_id"), "offset"
     )

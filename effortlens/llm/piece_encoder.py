@@ -1,8 +1,8 @@
 """Whole texts to token ids with a ``tokenizers`` file, encoding each distinct piece once.
 
-A text is cut where a blank or line feed follows a visible character. The tokenizers used here
-(byte-level BPE, and BPE with word ends) never form a token across such a place, so the ids of
-a text are the ids of its pieces in order. Ids of pieces are remembered in a table of fixed
+A text is cut where a blank or line feed follows a visible character. Byte-level BPE, whose pattern
+splits there, and BPE with word ends never form a token across such a place, so the ids of
+a text are the ids of its pieces in order. Files of other tokenizers are refused. Ids of pieces are remembered in a table of fixed
 size, looked up for all pieces of a block at once; only unknown pieces reach the tokenizer. A piece
 whose slot is taken moves on to the next free one; a table that is half full starts anew.
 Strings that look like special tokens are encoded as ordinary text.
@@ -10,6 +10,7 @@ Strings that look like special tokens are encoded as ordinary text.
 
 from __future__ import annotations
 
+import json
 from itertools import chain
 
 import numpy as np
@@ -31,8 +32,21 @@ _WIDE_LEADS, _WIDE_SPACES = (0xE19A, 0xE280, 0xE281, 0xE380), (0xC285, 0xC2A0)
 _encoders: dict[str, PieceEncoder] = {}
 
 
+def _splits_at_blanks(tokenizer: dict) -> bool:
+    """Whether a tokenizer file is of a kind whose tokens never cross from a visible character to a blank."""
+    model, first = tokenizer["model"], tokenizer.get("pre_tokenizer") or {}
+    steps = first.get("pretokenizers", [first])
+    splits = [s for s in steps if s.get("type") == "Split"]
+    # White space is either dropped between words, or begins a piece of the byte-level pattern.
+    drops = any(s["invert"] and s["behavior"] == "Removed" and "\\s" in s["pattern"].get("Regex", "") for s in splits)
+    begins = any(s.get("type") == "ByteLevel" and s.get("use_regex") and not s.get("add_prefix_space") for s in steps)
+    return model["type"] == "BPE" and not tokenizer.get("post_processor") and (drops or (begins and not tokenizer.get("normalizer")))
+
+
 class PieceEncoder:
     def __init__(self, tokenizer_json: str):
+        if not _splits_at_blanks(json.loads(tokenizer_json)):
+            raise ValueError("the tokenizer may form tokens across blanks, so texts can't be encoded in pieces")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self._forget()

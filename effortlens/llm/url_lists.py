@@ -12,7 +12,8 @@ is looked up once for each time. All steps are DataFrame operations.
 Defined cases: captures without a URL, host or fetch time are not blocked. Hosts of more than 253
 characters are not host names and match nothing. Of entries for the same list, pattern and time
 the one that blocks counts; entries without a pattern, list or time are ignored. Repeated
-captures are judged alike. Extra columns of the captures are kept.
+captures are judged alike. Extra columns of the captures are kept. Without captures there are no rows,
+without entries nothing is blocked.
 """
 
 from __future__ import annotations
@@ -46,32 +47,33 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fetched_at: str = "fetched_at") -> DataFrame:
     """``captures`` with ``verdict``: host, blocked, and the deciding list_name, pattern and valid_from."""
-    host = url_host(F.col(url))
     folder = F.nullif(F.regexp_extract(F.trim(F.col(url)), "(?i)" + _PATH, 1), F.lit(""))
-    keys = {"_site_host": host, "_site_folder": F.lower(folder), "_site_time": F.col(fetched_at)}
-    keyed = captures.withColumns(keys)
-    sites = keyed.select(*keys).filter("_site_host is not null and _site_time is not null").distinct()
-    labels = F.split("_site_host", r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    patterns = F.concat(domains, F.when(F.col("_site_folder").isNotNull(), F.array(F.concat_ws("/", "_site_host", "_site_folder"))).otherwise(F.array()))
+    keys = ["host", "folder", "time"]
+    # The captures' own columns stay apart, whatever their names.
+    keyed = captures.select(F.struct("*").alias("capture"), url_host(F.col(url)).alias("host"), F.lower(folder).alias("folder"), F.col(fetched_at).alias("time"))
+    sites = keyed.select(*keys).filter("host is not null and time is not null").distinct()
     intervals = validity_intervals(entries)
+    # Top-level domains are shared by very many hosts, so they are looked up only if a list names one.
+    shortest = 2 if intervals.filter("not contains(pattern, '.')").isEmpty() else 1
+    labels = F.split("host", r"\.")
+    starts = F.filter(F.sequence(F.lit(1), F.size(labels)), lambda i: i <= F.size(labels) - (shortest - 1))
+    domains = F.transform(starts, lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    patterns = F.concat(domains, F.when(F.col("folder").isNotNull(), F.array(F.concat_ws("/", "host", "folder"))).otherwise(F.array()))
     in_force = (
         (F.col("site_pattern") == F.col("pattern"))
-        & (F.col("valid_from") <= F.col("_site_time"))
-        & (F.col("valid_to").isNull() | (F.col("_site_time") < F.col("valid_to")))
+        & (F.col("valid_from") <= F.col("time"))
+        & (F.col("valid_to").isNull() | (F.col("time") < F.col("valid_to")))
     )
     choice = F.struct(F.length("pattern"), F.col("blocks"), F.col("list_name"))
     decided = (
         sites.withColumn("site_pattern", F.explode(patterns))
         .join(intervals, in_force)
         .groupBy(*keys)
-        .agg(F.max_by(F.struct("blocks", "list_name", "pattern", "valid_from"), choice).alias("_deciding"))
-        .toDF("host_", "folder_", "time_", "_deciding")
+        .agg(F.max_by(F.struct("blocks", "list_name", "pattern", "valid_from"), choice).alias("deciding"))
+        .toDF("known_host", "known_folder", "known_time", "deciding")
     )
-    same = (F.col("_site_host") == F.col("host_")) & F.col("_site_folder").eqNullSafe(F.col("folder_")) & (F.col("_site_time") == F.col("time_"))
+    same = (F.col("host") == F.col("known_host")) & F.col("folder").eqNullSafe(F.col("known_folder")) & (F.col("time") == F.col("known_time"))
     verdict = F.struct(
-        F.col("_site_host").alias("host"),
-        F.coalesce("_deciding.blocks", F.lit(False)).alias("blocked"),
-        *[F.col(f"_deciding.{c}").alias(c) for c in ("list_name", "pattern", "valid_from")],
+        "host", F.coalesce("deciding.blocks", F.lit(False)).alias("blocked"), *[F.col(f"deciding.{c}").alias(c) for c in ("list_name", "pattern", "valid_from")]
     )
-    return keyed.join(decided, same, "left").select(*[keyed[f"`{c}`"] for c in captures.columns], verdict.alias("verdict"))
+    return keyed.join(decided, same, "left").select("capture.*", verdict.alias("verdict"))

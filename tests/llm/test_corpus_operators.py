@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from effortlens.llm import (
-    chat_repair, components, curriculum, exact_duplicates, gap_coding, near_duplicates, packing, quality, repeated_passages, token_files,
-    url_lists, vector_search,
+    chat_repair, components, curriculum, exact_duplicates, gap_coding, near_duplicates, packing, piece_encoder, quality, repeated_passages,
+    token_files, url_lists, vector_search,
 )
 
 SCHEMA = "doc_id long, text string, source string, suspect_id string, score double"
@@ -226,6 +226,49 @@ def test_cheapest_role_repair():
     assert cost("user", None) == chat_repair.GUESS
 
 
+def _rendered(turns):
+    """Each conversation's whole text, numbers of turns and rows."""
+    found: dict = {}
+    for row in sorted(chat_repair.repaired_conversations(turns).collect(), key=lambda r: r.part):
+        text, n, rows = found.get(row.conv_id, ("", 0, 0))
+        found[row.conv_id] = text + row.text, n + row.n_turns, rows + 1
+    return found
+
+
+def _cheapest_cost(roles):
+    """By trying every way to keep, merge, relabel or put in turns."""
+    costs = {None: 0}
+    for role in roles:
+        after: dict = {}
+        for state, cost in costs.items():
+            for target in chat_repair.ROLES:
+                change = 0 if role == target else chat_repair.RELABEL if role in chat_repair.ROLES else chat_repair.GUESS
+                ways = [chat_repair.MERGE] if target == state else []
+                ways += [0] if target in chat_repair.LEGAL[state] else []
+                ways += [chat_repair.INSERT for empty in chat_repair.LEGAL[state] if target in chat_repair.LEGAL[empty]]
+                if ways:
+                    after[target] = min(after.get(target, 10**9), cost + change + min(ways))
+        costs = after
+    return min(costs.values())
+
+
+def test_conversations_are_whole_whatever_their_turn_numbers(spark, monkeypatch):
+    # Turns made up for the test; conversations 0 to 29 are short, 30 and 31 are long.
+    chance = random.Random(9)
+    lengths = [20] * 30 + [2600, 1001]
+    rows = [(c, 990 + i if c % 2 else i, chance.choice(["user", "assistant", "system", "tool", None]), f"{c}-{i}.") for c, n in enumerate(lengths) for i in range(n)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    once = _rendered(turns.repartition(1))
+    assert once == _rendered(turns.repartition(8))
+    assert [once[c][1] for c in range(32)] == lengths and all(once[c][2] == 1 for c in range(30)) and once[30][2] == 3
+    monkeypatch.setattr(chat_repair, "PART_TURNS", 10**6)
+    assert {c: r[:2] for c, r in _rendered(turns).items()} == {c: r[:2] for c, r in once.items()}
+    assert chat_repair.repaired_conversations(turns.limit(0)).count() == 0
+    for _ in range(60):
+        roles = [chance.choice(["user", "assistant", "system", "tool", None]) for _ in range(7)]
+        assert min(chat_repair.best_repair(roles)[0][1:]) == _cheapest_cost(roles)
+
+
 def test_long_conversations_are_repaired_as_a_whole(spark, monkeypatch):
     # Turns made up for the test.
     roles = ["assistant", "user", "user", None, "system", "tool", "assistant", "assistant", "user"]
@@ -237,3 +280,69 @@ def test_long_conversations_are_repaired_as_a_whole(spark, monkeypatch):
     for before, (role, _) in zip([None, *(r for r, _ in said)], said):
         assert role in chat_repair.LEGAL[before]
     assert re.findall(r"text \d", whole[1].text) == [f"text {i}" for i in range(9)]
+
+
+def _alike_for_sums():
+    """Two words, made up so that weighted sums of their letters agree modulo 2**64."""
+    signs = [bin(i).count("1") % 2 for i in range(2048)]
+    return "".join("ab"[s] for s in signs), "".join("ba"[s] for s in signs)
+
+
+def test_made_up_words_stay_apart(spark):
+    one, other = _alike_for_sums()
+    rows = [(1, f"{one} x " * 30), (2, f"{other} x " * 30), (3, one), (4, other)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    for name, end_id in (("byte_bpe_50k.json", 2), ("word_bpe_49k.json", 1)):
+        path, encode = _tokenizer(name)
+        found = {r.doc_id: r.ids_crc32 for r in token_files.token_file_digests(documents, path, end_id).collect()}
+        assert found == {i: token_files.ids_crc32(np.array([*encode(t), end_id])) for i, t in rows}
+    removed = {r.doc_id: r.n_removed for r in repeated_passages.passage_digests(documents).collect()}
+    assert removed[1] == removed[2] > 0 and removed[3] == 0
+    assert all(r.kept for r in near_duplicates.near_duplicate_components(documents, words=2).collect())
+
+
+def test_tokenizers_that_join_words_are_refused():
+    with pytest.raises(ValueError):
+        piece_encoder.PieceEncoder('{"version": "1.0", "pre_tokenizer": null, "model": {"type": "BPE", "vocab": {}, "merges": []}}')
+
+
+def test_rows_of_one_document_id_are_mixed_for_themselves(spark):
+    rows = [(1, f"{w} b c", s, w) for w, s in (("a", "x"), ("b", "x"), ("c", "y"), ("c", "y"))] + [(None, "d e", "y", "e"), (2, None, None, "f")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, place string")
+    taken = {}
+    for row in curriculum.mixing_plan(documents).collect():
+        taken[row.doc_id, row.source] = taken.get((row.doc_id, row.source), 0) + len(row.positions)
+    mixed = {}
+    for row in curriculum.mixed_documents(documents).collect():
+        assert tuple(row) in rows
+        mixed[row.doc_id, row.source] = mixed.get((row.doc_id, row.source), 0) + 1
+    assert mixed == {k: n for k, n in taken.items() if n}
+
+
+def test_url_lists_against_a_nested_loop(spark):
+    # Captures and list entries made up for the test.
+    chance = random.Random(4)
+    hosts = ["a.com", "m.a.com", "b.com", "x.b.com", "c.org", "com"]
+    day = lambda: datetime(2021, 1, chance.randint(1, 28))
+    entries = [(chance.choice(["l1", "l2"]), chance.choice(hosts[:5] + ["a.com/p", "c.org/q", "org"]), day(), chance.choice(["block", "allow", "off"])) for _ in range(40)]
+    captures = [(f"https://{chance.choice(hosts)}/{chance.choice('pq')}", day(), i) for i in range(200)]
+
+    def blocked(url, time):
+        host, folder = url.split("/")[2:4]
+        labels = host.split(".")
+        found = []
+        for name in ("l1", "l2"):
+            for pattern in [".".join(labels[i:]) for i in range(len(labels))] + [f"{host}/{folder}"]:
+                past = [(t, {"block": 2, "allow": 1, "off": 0}[a]) for n, p, t, a in entries if (n, p) == (name, pattern) and t <= time]
+                if past and max(past)[1]:
+                    found.append((len(pattern), max(past)[1] == 2, name))
+        return bool(found) and max(found)[1]
+
+    frame = spark.createDataFrame(captures, "url string, fetched_at timestamp, host_ int").selectExpr("*", "'h' AS host", "1 AS _site_host", "2 AS capture")
+    for known in (entries, [e for e in entries if e[1] != "org"], []):
+        lists = spark.createDataFrame(known, "list_name string, pattern string, effective_at timestamp, action string")
+        judged = url_lists.judge_captures(frame, lists)
+        assert judged.columns == [*frame.columns, "verdict"]
+        entries = known
+        assert {r.host_: r.verdict.blocked for r in judged.collect()} == {i: blocked(u, t) for u, t, i in captures}
+    assert url_lists.judge_captures(frame.limit(0), lists).count() == 0
