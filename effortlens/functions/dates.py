@@ -8,9 +8,9 @@ SQL text is much cheaper than composing ``Column`` objects one call at a time.
 
 from __future__ import annotations
 
-# A date with '/' read as '-': 4-digit year, 1- or 2-digit month and day, nothing else. The
+# A date: 4-digit year, 1- or 2-digit month and day, split by '-' or '/', nothing else. The
 # backslash is doubled for SQL text; \\z, unlike $, does not match before a final line break.
-YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\\z"
+YMD_TEXT = r"^[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}\\z"
 # Three digit groups split by '-' or '/', as the date-text normaliser accepts them.
 THREE_GROUPS = r"^([0-9]+)[-/]([0-9]+)[-/]([0-9]+)\\z"
 
@@ -27,10 +27,10 @@ def parse_date_sql(text: str) -> str:
     cut off. The rest must be y/M/d with a 4-digit year and form a real date; anything else
     (``2021/02/30``, ``21/7/5``, ``20210705``, ``2021-07-05T08:00``, ``N/A``, empty) is NULL.
     """
-    head = f"substring_index(translate(trim({text}), '/', '-'), ' ', 1)"
+    head = f"substring_index(trim({text}), ' ', 1)"
     # The pattern admits only y-M-d digits, so the cast cannot read anything looser; it
     # checks the calendar and gives NULL for days such as 2021-02-30.
-    return f"CASE WHEN {head} RLIKE '{YMD_TEXT}' THEN try_cast({head} AS DATE) END"
+    return f"CASE WHEN {head} RLIKE '{YMD_TEXT}' THEN try_cast(replace({head}, '/', '-') AS DATE) END"
 
 
 def normalize_date_text_sql(text: str) -> str:

@@ -1,7 +1,7 @@
 """Effort credits: the long table every effort metric and report is aggregated from.
 
-One scan of the issues produces, per issue row, an array with one element per rule it
-meets; exploding it gives one credit row per (issue row, rule[, window]). The status matrix
+One scan of the issues produces, per issue row, an array with one element per group of alike rules;
+exploding it gives one credit row per (issue row, rule[, window]). The status matrix
 is joined first as a broadcast of one row per status, so the scan is never shuffled before
 the aggregation that follows. The rule table becomes one SQL expression, parsed once.
 """
@@ -23,7 +23,7 @@ from effortlens.operators.periods import (
     policy_test_sql,
     policy_windows_sql,
 )
-from effortlens.operators.rules import RULES, EffortRule
+from effortlens.operators.rules import RULES, EffortRule, alike
 from effortlens.operators.status import with_status_flags
 from effortlens.schema import DIMENSIONS, ROLES
 
@@ -34,25 +34,22 @@ def _any_rule_sql(rules: tuple[EffortRule, ...]) -> str:
     return " OR ".join(f"({rule.predicate})" for rule in rules)
 
 
-def _credit_sql(rule: EffortRule, window_position: str | None = None) -> str:
-    fields = [
-        f"'{rule.rule_id}' AS rule",
-        f"'{rule.metric}' AS metric",
-        f"{quote(rule.role)} AS person",
-        f"{rule.effort_sql()} AS effort",
-    ]
-    if window_position is not None:
-        fields.insert(0, f"{window_position} AS window")
-    return f"named_struct({', '.join(_named(field) for field in fields)})"
+def _credit_sql(group: tuple[EffortRule, ...], window_position: str | None = None) -> str:
+    """SQL for the credit of an issue that meets one of the rules of ``group``."""
 
+    def of_rule(field: str) -> str:
+        if len(group) == 1:
+            return f"'{getattr(group[0], field)}'"
+        return "CASE " + " ".join(f"WHEN {rule.predicate} THEN '{getattr(rule, field)}'" for rule in group) + " END"
 
-def _named(field: str) -> str:
-    value, name = field.rsplit(" AS ", 1)
-    return f"'{name}', {value}"
+    fields = {"rule": of_rule("rule_id"), "metric": of_rule("metric"), "person": quote(group[0].role), "effort": group[0].effort_sql()}
+    if window_position is not None:
+        fields = {"window": window_position} | fields
+    return f"named_struct({', '.join(f"'{name}', {value}" for name, value in fields.items())})"
 
 
-def _applies_sql(rule: EffortRule) -> str:
-    return f"({rule.predicate}) AND {is_assigned_sql(quote(rule.role))}"
+def _applies_sql(group: tuple[EffortRule, ...]) -> str:
+    return f"({_any_rule_sql(group)}) AND {is_assigned_sql(quote(group[0].role))}"
 
 
 def _explode_met(prepared: DataFrame, entries: str, carried: tuple[str, ...] = ()) -> DataFrame:
@@ -66,6 +63,10 @@ def _explode_met(prepared: DataFrame, entries: str, carried: tuple[str, ...] = (
     return exploded.selectExpr(*keys, "_credit.*")
 
 
+def _tested_columns(rules: tuple[EffortRule, ...]) -> list[str]:
+    return sorted({name for rule in rules for name in (rule.actual, rule.plan)})
+
+
 def _prepared(issues: DataFrame, status_matrix: DataFrame, rules: tuple[EffortRule, ...], dates):
     """Issue rows with keys filled, status flags and date values added.
 
@@ -73,8 +74,8 @@ def _prepared(issues: DataFrame, status_matrix: DataFrame, rules: tuple[EffortRu
     """
     flagged = with_status_flags(fill_missing_keys(issues), status_matrix)
     staged = StagedDates(dates)
-    used = sorted({name for rule in rules for name in (rule.actual, rule.plan)})
-    return staged.stage(flagged, used), staged
+    readers = {name: tuple(r for r in rules if name in (r.actual, r.plan)) for name in _tested_columns(rules)}
+    return staged.stage(flagged, {name: _any_rule_sql(of) for name, of in readers.items()}), staged
 
 
 def effort_credits(
@@ -97,10 +98,10 @@ def effort_credits(
     source = issues if with_people else issues.filter(_any_rule_sql(rules))
     prepared, staged = _prepared(source, status_matrix, rules, dates)
     entries = [
-        f"CASE WHEN {_applies_sql(rule)} AND "
-        f"{policy_test_sql(rule.policy, rule.phase, rule.actual, rule.plan, window, staged)} "
-        f"THEN {_credit_sql(rule)} END"
-        for rule in rules
+        f"CASE WHEN {_applies_sql(group)} AND "
+        f"{policy_test_sql(group[0].policy, group[0].phase, group[0].actual, group[0].plan, window, staged)} "
+        f"THEN {_credit_sql(group)} END"
+        for group in alike(rules)
     ]
     if with_people:
         none = "CAST(NULL AS STRING)"
@@ -120,21 +121,21 @@ def effort_credits_by_window(
     """Credits for several disjoint windows in one pass over the issues.
 
     Each tested date lies in at most one window, so a rule places an issue row in at most
-    two windows (one per tested date); a window named twice yields one credit. Columns:
+    two windows (one per tested date); if both are the same, there is one credit. Columns:
     periodStart, periodEnd, then those of ``effort_credits``. For every single window the
     rows equal ``effort_credits`` for that window. Issue columns named in ``carried`` follow.
     """
     ordered = check_disjoint(list(windows))
     prepared, staged = _prepared(issues.filter(_any_rule_sql(rules)), status_matrix, rules, dates)
     indexes = StagedWindowIndexes(staged, ordered)
-    prepared = indexes.stage(prepared, sorted({name for rule in rules for name in (rule.actual, rule.plan)}))
+    prepared = indexes.stage(prepared, _tested_columns(rules))
     entries = []
-    for rule in rules:
-        for position in policy_windows_sql(rule.policy, rule.phase, rule.actual, rule.plan, indexes):
-            entries.append(
-                f"CASE WHEN {_applies_sql(rule)} AND ({position}) IS NOT NULL THEN {_credit_sql(rule, position)} END"
-            )
-    exploded = _explode_met(prepared, f"array_distinct(array({', '.join(entries)}))", carried)
+    for group in alike(rules):
+        first, second = policy_windows_sql(group[0].policy, group[0].phase, group[0].actual, group[0].plan, indexes)
+        another = f"({second}) IS NOT NULL AND NOT ({second}) <=> ({first})"
+        for position, condition in ((first, f"({first}) IS NOT NULL"), (second, another)):
+            entries.append(f"CASE WHEN {_applies_sql(group)} AND {condition} THEN {_credit_sql(group, position)} END")
+    exploded = _explode_met(prepared, f"array({', '.join(entries)})", carried)
     starts = ", ".join(f"DATE'{w.start.isoformat()}'" for w in ordered)
     ends = ", ".join(f"DATE'{w.end.isoformat()}'" for w in ordered)
     return exploded.selectExpr(

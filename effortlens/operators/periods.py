@@ -127,9 +127,13 @@ class StagedDates:
     def staged_name(column: str) -> str:
         return f"_date_{column}"
 
-    def stage(self, df: DataFrame, columns) -> DataFrame:
-        """Add the read value of each date column under ``staged_name``."""
-        return df.selectExpr("*", *[f"{self.dates.value_sql(name)} AS {self.staged_name(name)}" for name in columns])
+    def stage(self, df: DataFrame, needed: dict[str, str]) -> DataFrame:
+        """Add the read value of each date column under ``staged_name``.
+
+        ``needed`` gives for each column the condition on which anything reads it; it stays NULL otherwise.
+        """
+        values = [f"CASE WHEN {when} THEN {self.dates.value_sql(name)} END AS {self.staged_name(name)}" for name, when in needed.items()]
+        return df.selectExpr("*", *values)
 
     def value_sql(self, column: str) -> str:
         return self.staged_name(column)
@@ -211,7 +215,7 @@ def policy_windows_sql(policy: str, phase: str | None, actual: str, plan: str, i
 
     ``indexes`` reads each date column's window position. Each date lies in at most one of
     the disjoint windows, so a policy that tests two dates can place an issue in two
-    windows; the caller removes a window named twice.
+    windows; the caller drops the second one if it is the same.
     """
     if policy == "either":
         return [indexes.value_sql(actual), indexes.value_sql(plan)]

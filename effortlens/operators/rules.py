@@ -109,6 +109,18 @@ RULES: tuple[EffortRule, ...] = (
 )
 
 
+def alike(rules: tuple[EffortRule, ...]) -> list[tuple[EffortRule, ...]]:
+    """The rules in groups that differ only in their predicate and metric.
+
+    No issue meets two rules of a group, as their predicates ask for different values of the same
+    classifiers. So a group gives an issue at most one credit for each window.
+    """
+    groups: dict[tuple, list[EffortRule]] = {}
+    for rule in rules:
+        groups.setdefault((rule.role, rule.effort, rule.phase, rule.policy, rule.actual, rule.plan), []).append(rule)
+    return [tuple(group) for group in groups.values()]
+
+
 def rules_for(metric: str) -> tuple[EffortRule, ...]:
     """The rules that feed one metric (two for requirements and test design)."""
     if metric not in METRICS:

@@ -51,7 +51,7 @@ def effort_leakage(
     """
     staged = StagedDates(PARSED_DATES)
     flagged = with_status_flags(fill_missing_keys(issues), status_matrix)
-    dated = staged.stage(flagged, sorted({name for rule in RULES for name in (rule.actual, rule.plan)}))
+    dated = staged.stage(flagged, {name: "true" for rule in RULES for name in (rule.actual, rule.plan)})
     cells = dated.selectExpr(f"inline(array({', '.join(_cell_sql(c, window, staged) for c in EFFORT_COLUMNS)}))")
     credited_to = F.when(F.col("loss").isNull(), F.col("person")).alias("person")
     per_person = cells.filter("value IS NOT NULL").groupBy("effortColumn", "loss", credited_to).agg(

@@ -23,8 +23,8 @@ from effortlens.sources.tables import ReportInputs
 PERIOD_COLUMN = "periodStart"
 # Folder of marks, one per finished period; a period without rows has no folder of its own.
 FINISHED = "_finished"
-# Periods computed from one scan and committed together.
-PERIODS_PER_COMMIT = 6
+# Periods computed from one scan and committed together: a year.
+PERIODS_PER_COMMIT = 12
 
 
 def _finished_periods(spark: SparkSession, output: str) -> set[dt.date]:
