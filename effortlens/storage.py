@@ -1,9 +1,9 @@
 """Where jobs keep intermediate and restartable state.
 
 Jobs that cut lineage, resume after a stop or keep streaming progress write under the
-cluster's shared checkpoint folder, ``spark.checkpoint.dir``. When a session has none (for
-example a local test session) a folder under the session's warehouse is used and
-registered as the checkpoint folder, so checkpoints and job state share one place.
+cluster's shared checkpoint folder, ``spark.checkpoint.dir``. When a local session has none, a
+folder under its warehouse is used and registered as the checkpoint folder, so checkpoints and job
+state share one place. On a cluster the setting is required, as no other folder is known to be shared.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state, set on the session if it was unset."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/effortlens-checkpoints"
     if not spark.sparkContext.getCheckpointDir():
