@@ -41,7 +41,7 @@ from effortlens.operators.status import status_gate as gate_of
 from effortlens.plans import audit, history, people, rollup, summaries
 from effortlens.plans.as_shipped import as_shipped_report
 from effortlens.plans.export import read_exports, write_report
-from effortlens.plans.issue_states import as_states, state_table, states_over_time
+from effortlens.plans.issue_states import as_states, issues_as_of, state_table, states_over_time
 from effortlens.plans.periods_batch import read_period_reports, write_period_reports
 from effortlens.plans.report import workload_report
 from effortlens.schema import ISSUE_COLUMNS, PERSON_KEY, REPORT_COLUMNS, REQUIRED_ISSUE_COLUMNS
@@ -134,6 +134,15 @@ def workload_report_all_periods(spark: SparkSession, base_dir: str, year: int =
     return read_period_reports(spark, target)
 
 
+def workload_report_as_of(
+    spark: SparkSession, base_dir: str, window: Window = MONTH_WINDOW, day: dt.date | None = None, state: str | None = None
+) -> DataFrame:
+    """The report as it would have been on ``day`` (by default the one after ``window``), from the stored issue states."""
+    states = issue_state_history(spark, base_dir, state)
+    issues = issues_as_of(states, day or window.end + dt.timedelta(days=1))
+    return workload_report(dataclasses.replace(load_report_inputs(spark, base_dir), issues=issues), window)
+
+
 def workload_report_subtotals(spark: SparkSession, base_dir: str, year: int = 2021, output: str | None = None) -> DataFrame:
     """A year's reports added up by department, team, release and project, per period and for the year."""
     return summaries.workload_report_subtotals(workload_report_all_periods(spark, base_dir, year, output))

@@ -270,6 +270,11 @@ def reference_sql() -> dict[str, str]:
     sql["issue_state_history"] = ISSUE_STATES_SQL.format(columns=", ".join(content), packed=", ".join(f"{c} := {c}" for c in content))
     sql["concurrent_tasks"] = people.CONCURRENT_TASKS_SQL.format(actual=_parsed("actualfinishtime"), plan=_parsed("planFinishDate"))
     sql["application_key_people"] = people.APPLICATION_KEY_PEOPLE_SQL.format(credits=credits_ctes(Window(year[0].start, year[-1].end)))
+    at_close = (
+        f"(SELECT * FROM issue_history WHERE updated < DATE '{MONTH_WINDOW.end}' + INTERVAL 1 DAY "
+        "QUALIFY row_number() OVER (PARTITION BY issueId ORDER BY updated DESC) = 1)"
+    )
+    sql["workload_report_as_of"] = _report(MONTH_WINDOW, at_close)
     sql["person_index"] = f"WITH {_PERSON_INDEX} SELECT {_KEY} FROM person_index"
     sql["project_type_enrich"] = (
         f"WITH {_PERSON_INDEX} SELECT i.person, i.dept, i.team, i.version, i.projName, i.projNo, i.appShortName, "

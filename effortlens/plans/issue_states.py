@@ -7,6 +7,8 @@ same exports merged again change nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,3 +54,11 @@ def states_over_time(states: DataFrame) -> DataFrame:
     """Each state with validFrom, its first time, and validTo, when the issue's next state begins (NULL for the last)."""
     dated = states.withColumn("validFrom", F.element_at("seen", 1)).drop("seen")
     return dated.withColumn("validTo", F.lead("validFrom").over(Window.partitionBy("issueId").orderBy("validFrom")))
+
+
+def issues_as_of(states: DataFrame, day: dt.date) -> DataFrame:
+    """The issues as the exports before the start (UTC) of ``day`` gave them, from the rows of ``states_over_time``."""
+    start = f"{(day - dt.date(1970, 1, 1)).days * 86_400_000_000}L"
+    micros = "unix_micros(cast({} AS timestamp))".format
+    in_force = f"{micros('validFrom')} < {start} AND (validTo IS NULL OR {micros('validTo')} >= {start})"
+    return states.filter(in_force).drop("validFrom", "validTo")

@@ -77,7 +77,8 @@ def csv_report_sink(report: DataFrame, path: str, window: Window, encoding: str
 
 def read_report(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """A folder written by ``csv_report_sink`` as the report it was: own column names, measures as numbers."""
-    written = csv_scan(spark, path, encoding)
+    # Every task has written a file of its own, so reading whole files is as parallel as the report was.
+    written = csv_scan(spark, path, encoding, multi_line=True)
     names = {label: name for name, label in REPORT_LABELS.items()}
     measures = METRICS + TOTALS
     return written.select(
