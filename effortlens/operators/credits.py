@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from effortlens.functions.dates import quote
-from effortlens.functions.values import is_assigned_sql
+from effortlens.functions.values import effort_value_sql, is_assigned_sql
 from effortlens.operators.cleaning import fill_missing_keys
 from effortlens.operators.periods import (
     MONTH_WINDOW,
@@ -30,26 +30,27 @@ from effortlens.schema import DIMENSIONS, ROLES
 CREDIT_COLUMNS = ("issueId", "rule", "metric", "person") + DIMENSIONS + ("effort",)
 
 
-def _any_rule_sql(rules: tuple[EffortRule, ...]) -> str:
-    return " OR ".join(f"({rule.predicate})" for rule in rules)
+def _candidates(issues: DataFrame, rules: tuple[EffortRule, ...]) -> DataFrame:
+    """Issues that may meet one of the rules. Most issues meet some rule, so only a selection of rules is worth a filter."""
+    return issues if rules is RULES else issues.filter(" OR ".join(f"({rule.predicate})" for rule in rules))
 
 
-def _credit_sql(group: tuple[EffortRule, ...], window_position: str | None = None) -> str:
-    """SQL for the credit of an issue that meets one of the rules of ``group``."""
+def _met_column(number: int) -> str:
+    """The staged column that names the rule of group ``number`` that an issue meets."""
+    return f"_rule_{number}"
 
-    def of_rule(field: str) -> str:
-        if len(group) == 1:
-            return f"'{getattr(group[0], field)}'"
-        return "CASE " + " ".join(f"WHEN {rule.predicate} THEN '{getattr(rule, field)}'" for rule in group) + " END"
 
-    fields = {"rule": of_rule("rule_id"), "metric": of_rule("metric"), "person": quote(group[0].role), "effort": group[0].effort_sql()}
+def _credit_sql(number: int, group: tuple[EffortRule, ...], window_position: str | None = None) -> str:
+    """SQL for the credit of an issue that meets one of the rules of ``group``."""
+    parts = [quote(name) for name in group[0].effort] + ["CAST(NULL AS STRING)"]
+    fields = {"rule": _met_column(number), "person": quote(group[0].role), "part1": parts[0], "part2": parts[1]}
     if window_position is not None:
         fields = {"window": window_position} | fields
     return f"named_struct({', '.join(f"'{name}', {value}" for name, value in fields.items())})"
 
 
-def _applies_sql(group: tuple[EffortRule, ...]) -> str:
-    return f"({_any_rule_sql(group)}) AND {is_assigned_sql(quote(group[0].role))}"
+def _applies_sql(number: int, group: tuple[EffortRule, ...]) -> str:
+    return f"{_met_column(number)} IS NOT NULL AND {is_assigned_sql(quote(group[0].role))}"
 
 
 def _explode_met(prepared: DataFrame, entries: str, carried: tuple[str, ...] = ()) -> DataFrame:
@@ -60,7 +61,12 @@ def _explode_met(prepared: DataFrame, entries: str, carried: tuple[str, ...] = (
     """
     keys = ["issueId", *[quote(d) for d in DIMENSIONS + carried]]
     exploded = prepared.selectExpr(*keys, f"explode({entries}) AS _credit").filter("_credit IS NOT NULL")
-    return exploded.selectExpr(*keys, "_credit.*")
+    # Metric and effort follow from the rule, and are worked out for credits only, not for every issue and rule.
+    metric = " ".join(f"WHEN '{rule.rule_id}' THEN '{rule.metric}'" for rule in RULES)
+    credits = exploded.selectExpr(*keys, "_credit.*", f"CASE _credit.rule {metric} END AS metric")
+    part1, part2 = (effort_value_sql(name) for name in ("part1", "part2"))
+    added = ", ".join(f"'{rule.rule_id}'" for rule in RULES if len(rule.effort) > 1)
+    return credits.selectExpr("*", f"CASE WHEN rule IN ({added}) THEN coalesce({part1}, 0D) + coalesce({part2}, 0D) ELSE {part1} END AS effort")
 
 
 def _tested_columns(rules: tuple[EffortRule, ...]) -> list[str]:
@@ -68,14 +74,23 @@ def _tested_columns(rules: tuple[EffortRule, ...]) -> list[str]:
 
 
 def _prepared(issues: DataFrame, status_matrix: DataFrame, rules: tuple[EffortRule, ...], dates):
-    """Issue rows with keys filled, status flags and date values added.
+    """Issue rows with keys filled, status flags, the rules they meet and date values added.
 
-    Returns the rows and the reader for their staged date values.
+    Returns the rows and the reader for their staged date values. Each step is staged in columns of its own:
+    the JVM compiles only methods of moderate size, and one with all rules written out is not.
     """
     flagged = with_status_flags(fill_missing_keys(issues), status_matrix)
+    groups = list(enumerate(alike(rules)))
+    met = [
+        f"CASE {' '.join(f"WHEN {rule.predicate} THEN '{rule.rule_id}'" for rule in group)} END AS {_met_column(number)}"
+        for number, group in groups
+    ]
+    readers = {
+        name: " OR ".join(f"{_met_column(n)} IS NOT NULL" for n, group in groups if name in (group[0].actual, group[0].plan))
+        for name in _tested_columns(rules)
+    }
     staged = StagedDates(dates)
-    readers = {name: tuple(r for r in rules if name in (r.actual, r.plan)) for name in _tested_columns(rules)}
-    return staged.stage(flagged, {name: _any_rule_sql(of) for name, of in readers.items()}), staged
+    return staged.stage(flagged.selectExpr("*", *met), readers), staged
 
 
 def effort_credits(
@@ -95,17 +110,16 @@ def effort_credits(
     effort metrics. ``with_people`` adds a row without rule, metric and effort for every role of
     every issue, so one scan gives both the credits and the people they may go to.
     """
-    source = issues if with_people else issues.filter(_any_rule_sql(rules))
-    prepared, staged = _prepared(source, status_matrix, rules, dates)
+    prepared, staged = _prepared(issues if with_people else _candidates(issues, rules), status_matrix, rules, dates)
     entries = [
-        f"CASE WHEN {_applies_sql(group)} AND "
+        f"CASE WHEN {_applies_sql(number, group)} AND "
         f"{policy_test_sql(group[0].policy, group[0].phase, group[0].actual, group[0].plan, window, staged)} "
-        f"THEN {_credit_sql(group)} END"
-        for group in alike(rules)
+        f"THEN {_credit_sql(number, group)} END"
+        for number, group in enumerate(alike(rules))
     ]
     if with_people:
         none = "CAST(NULL AS STRING)"
-        entries += [f"named_struct('rule', {none}, 'metric', {none}, 'person', {quote(r)}, 'effort', CAST(NULL AS DOUBLE))" for r in ROLES]
+        entries += [f"named_struct('rule', {none}, 'person', {quote(r)}, 'part1', {none}, 'part2', {none})" for r in ROLES]
     return _explode_met(prepared, f"array({', '.join(entries)})").select(*CREDIT_COLUMNS)
 
 
@@ -126,15 +140,15 @@ def effort_credits_by_window(
     rows equal ``effort_credits`` for that window. Issue columns named in ``carried`` follow.
     """
     ordered = check_disjoint(list(windows))
-    prepared, staged = _prepared(issues.filter(_any_rule_sql(rules)), status_matrix, rules, dates)
+    prepared, staged = _prepared(_candidates(issues, rules), status_matrix, rules, dates)
     indexes = StagedWindowIndexes(staged, ordered)
     prepared = indexes.stage(prepared, _tested_columns(rules))
     entries = []
-    for group in alike(rules):
+    for number, group in enumerate(alike(rules)):
         first, second = policy_windows_sql(group[0].policy, group[0].phase, group[0].actual, group[0].plan, indexes)
         another = f"({second}) IS NOT NULL AND NOT ({second}) <=> ({first})"
         for position, condition in ((first, f"({first}) IS NOT NULL"), (second, another)):
-            entries.append(f"CASE WHEN {_applies_sql(group)} AND {condition} THEN {_credit_sql(group, position)} END")
+            entries.append(f"CASE WHEN {_applies_sql(number, group)} AND {condition} THEN {_credit_sql(number, group, position)} END")
     exploded = _explode_met(prepared, f"array({', '.join(entries)})", carried)
     starts = ", ".join(f"DATE'{w.start.isoformat()}'" for w in ordered)
     ends = ", ".join(f"DATE'{w.end.isoformat()}'" for w in ordered)

@@ -78,6 +78,8 @@ def check_disjoint(windows: list[Window]) -> list[Window]:
 class ParsedDates:
     """Date cells are read as calendar dates (see ``parse_date_sql``)."""
 
+    same_for_all = True
+
     def value_sql(self, column: str) -> str:
         return parse_date_sql(quote(column))
 
@@ -94,6 +96,7 @@ class TextDates:
     ``2021/06/3`` falls inside.
     """
 
+    same_for_all = False
     NORMALIZED = ("dueDate", "flowTestActualEndTime", "flowTestEndTime")
     TRIMMED = ("dueDate",)
 
@@ -122,21 +125,23 @@ class StagedDates:
 
     def __init__(self, dates) -> None:
         self.dates = dates
-
-    @staticmethod
-    def staged_name(column: str) -> str:
-        return f"_date_{column}"
+        self.values: dict[str, str] = {}
 
     def stage(self, df: DataFrame, needed: dict[str, str]) -> DataFrame:
-        """Add the read value of each date column under ``staged_name``.
+        """Add the read values of the date columns to ``df``.
 
         ``needed`` gives for each column the condition on which anything reads it; it stays NULL otherwise.
+        Columns that are read alike are read by one function over an array, which keeps generated code small.
         """
-        values = [f"CASE WHEN {when} THEN {self.dates.value_sql(name)} END AS {self.staged_name(name)}" for name, when in needed.items()]
-        return df.selectExpr("*", *values)
+        cells = {name: f"CASE WHEN {when} THEN {quote(name)} END" for name, when in needed.items()}
+        if self.dates.same_for_all:
+            self.values = {name: f"_dates[{place}]" for place, name in enumerate(needed)}
+            return df.selectExpr("*", f"transform(array({', '.join(cells.values())}), _cell -> {self.dates.value_sql('_cell')}) AS _dates")
+        self.values = {name: f"_date_{name}" for name in needed}
+        return df.selectExpr("*", *[f"CASE WHEN {when} THEN {self.dates.value_sql(name)} END AS {self.values[name]}" for name, when in needed.items()])
 
     def value_sql(self, column: str) -> str:
-        return self.staged_name(column)
+        return self.values[column]
 
     def bound_sql(self, day: dt.date) -> str:
         return self.dates.bound_sql(day)

@@ -14,8 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from effortlens.functions.dates import quote
-from effortlens.functions.values import effort_value_sql
 from effortlens.schema import METRICS
 
 # issueType of an overall management task; its kind of work is in entireManageTaskClass.
@@ -56,12 +54,6 @@ class EffortRule:
     actual: str
     plan: str
 
-    def effort_sql(self) -> str:
-        """SQL for the credited effort of one issue row."""
-        if len(self.effort) == 1:
-            return effort_value_sql(quote(self.effort[0]))
-        return " + ".join(f"coalesce({effort_value_sql(quote(name))}, 0D)" for name in self.effort)
-
 
 def _mgmt(condition: str) -> str:
     return f"{_MGMT} AND {condition}"
