@@ -1,10 +1,11 @@
 """Whole texts to token ids with a ``tokenizers`` file, encoding each distinct piece once.
 
-A text is cut where a blank or line feed follows a visible character. Byte-level BPE, whose pattern
-splits there, and BPE with word ends never form a token across such a place, so the ids of
-a text are the ids of its pieces in order. Files of other tokenizers are refused. Ids of pieces are remembered in a table of fixed
-size, looked up for all pieces of a block at once; only unknown pieces reach the tokenizer. A piece
-whose slot is taken moves on to the next free one; a table that is half full starts anew.
+A text is cut where a blank or line feed follows a visible character, and between a letter and a
+mark such as a comma. Byte-level BPE, whose pattern splits there, and BPE with word ends never form
+a token across such a place, so the ids of a text are the ids of its pieces in order. Files of other
+tokenizers are refused. Ids of pieces are remembered in a table of fixed size, looked up for all
+pieces of a block at once; only unknown pieces reach the tokenizer. A piece whose slot is taken moves
+on to the next free one; a table that is half full starts anew.
 Strings that look like special tokens are encoded as ordinary text.
 """
 
@@ -25,6 +26,10 @@ _PIECES_AT_ONCE = 4096
 _BEFORE_CUT = np.zeros(256, bool)
 _BEFORE_CUT[0x21:0x7F] = True
 _BEFORE_CUT[0x80:] = True
+#: Letters and the marks that end a word in either kind of tokenizer.
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_MARK[list(b".,;:!?")] = True
 #: Leading byte pairs of three-byte characters among which are white space characters (U+1680,
 #: U+2000..., U+205F, U+3000), and the two-byte ones (U+0085, U+00A0).
 _WIDE_LEADS, _WIDE_SPACES = (0xE19A, 0xE280, 0xE281, 0xE380), (0xC285, 0xC2A0)
@@ -99,6 +104,7 @@ class PieceEncoder:
         wide = np.flatnonzero(cut[1:] & (data[:-1] >= 0x80)) + 1
         last, middle, lead = (data[wide - i].astype(np.int32) for i in (1, 2, 3))
         cut[wide[np.isin(lead << 8 | middle, _WIDE_LEADS) | np.isin(middle << 8 | last, _WIDE_SPACES)]] = False
+        cut[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
         begins = texts.offsets[:-1][np.diff(texts.offsets) > 0]
         cut[begins] = True
         return np.flatnonzero(cut), begins
