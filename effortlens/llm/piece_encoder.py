@@ -12,6 +12,7 @@ Strings that look like special tokens are encoded as ordinary text.
 from __future__ import annotations
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
@@ -20,9 +21,9 @@ from tokenizers import Tokenizer
 from effortlens.llm.byte_text import Texts, byte_hashes
 
 _SLOTS, _STEPS = 1 << 21, 16
-_MOST_IDS = 1 << 23
+_MOST_IDS = 1 << 22
 #: The library's results take about a kilobyte for each piece, so few are held at a time.
-_PIECES_AT_ONCE = 4096
+_PIECES_AT_ONCE = 1024
 _BEFORE_CUT = np.zeros(256, bool)
 _BEFORE_CUT[0x21:0x7F] = True
 _BEFORE_CUT[0x80:] = True
@@ -52,6 +53,8 @@ class PieceEncoder:
     def __init__(self, tokenizer_json: str):
         if not _splits_at_blanks(json.loads(tokenizer_json)):
             raise ValueError("the tokenizer may form tokens across blanks, so texts can't be encoded in pieces")
+        # Spark's tasks fill the cores already; threads of the library's own would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self._forget()
