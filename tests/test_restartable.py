@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import normalised
 from conftest import data_dir
+from effortlens import jobs
 from effortlens.operators.periods import accounting_periods
 from effortlens.operators.snapshots import latest_snapshot
 from effortlens.plans.issue_states import as_states, state_table, states_over_time
@@ -115,6 +116,15 @@ def test_latest_stream_restart_matches_batch(spark, scratch_dir):
     assert normalised(read_latest_snapshots(spark, table).collect()) == normalised(latest_snapshot(everything).collect())
 
 
+def test_latest_stream_takes_an_export_that_is_a_folder_of_part_files(spark, scratch_dir):
+    # Made-up snapshots of two issues; the newest of each comes first.
+    day = lambda n: dt.datetime(2021, 3, n)
+    rows = [(1, "new", day(9)), (2, "only", day(2)), (1, "old", day(1)), (2, "only", day(2))]
+    spark.createDataFrame(rows, "issueId long, summary string, updated timestamp").repartition(3).write.parquet(f"{scratch_dir}/issues.parquet")
+    latest = jobs.issues_latest_stream(spark, scratch_dir)
+    assert sorted(map(tuple, latest.collect())) == [(1, "new", day(9)), (2, "only", day(2))]
+
+
 def test_report_stream_restart_counts_every_row_once(spark, scratch_dir):
     staged = _split_export(spark, os.path.join(scratch_dir, "staged"))
     incoming = os.path.join(scratch_dir, "incoming")
