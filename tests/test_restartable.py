@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -22,6 +23,7 @@ from effortlens.sources.tables import ReportInputs, load_report_inputs
 from effortlens.streaming.report import read_streamed_report, start_report_stream
 from effortlens.streaming.snapshots import current_issues, read_latest_snapshots, start_latest_snapshots
 from effortlens.streaming.sources import issue_stream
+from test_golden_report import golden_inputs
 
 
 def _split_export(spark, folder: str, parts: int = 3) -> list[str]:
@@ -140,6 +142,14 @@ def test_report_stream_restart_counts_every_row_once(spark, scratch_dir):
     assert normalised(streamed.collect()) == normalised(workload_report(batch_inputs).collect())
 
 
+def test_streamed_report_takes_exports_that_are_folders_of_part_files(spark, scratch_dir):
+    inputs = golden_inputs(spark)
+    for table in dataclasses.fields(inputs):
+        getattr(inputs, table.name).repartition(3).write.parquet(f"{scratch_dir}/{table.name}.parquet")
+    streamed = jobs.workload_report_streaming(spark, scratch_dir).collect()
+    assert streamed and normalised(streamed) == normalised(workload_report(inputs).collect())
+
+
 def test_period_reports_restart_without_redoing(spark, scratch_dir):
     inputs = load_report_inputs(spark, data_dir("sf0.001"))
     periods = accounting_periods(2021)
