@@ -152,3 +152,12 @@ def test_csv_files_of_one_table_are_read_by_column_name(spark, scratch_dir):
     assert sorted((r.k, r.v, r.extra) for r in scan.collect()) == [("1", "a", None), ("2", "b", "new")]
     with pytest.raises(ValueError, match="extra"):
         named_table_scan(spark, "t", {"t": scratch_dir}, "csv", "UTF-8", required=["extra"])
+
+
+def test_each_parquet_export_file_is_looked_at_once(spark, scratch_dir, monkeypatch):
+    spark.range(4).repartition(4).selectExpr("id", "id AS a", "id AS b", "id AS c").write.parquet(f"{scratch_dir}/t.parquet")
+    reads, read = [], type(spark.read).parquet
+    monkeypatch.setattr(type(spark.read), "parquet", lambda self, *paths, **options: reads.append(paths) or read(self, *paths, **options))
+    assert named_table_scan(spark, "t", {"t": scratch_dir}, required=("id", "a", "b", "c")).count() == 4
+    files = [paths for paths in reads if paths[0].endswith("parquet") and "part-" in paths[0]]
+    assert files and len(files) == len(set(files))
