@@ -10,6 +10,22 @@ from effortlens.operators.lookups import project_types
 from effortlens.schema import DIMENSIONS, PERSON_KEY, ROLES
 
 
+# Issue rows that one task groups; each may add seven people.
+ROWS_PER_TASK = 100_000
+
+
+def gathered(issues: DataFrame, columns: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """Issues with their keys filled, spread over small partitions by ``columns``.
+
+    For groupings by person and ``columns``: nearly every issue adds keys of its own, so grouping before a
+    shuffle merges little and holds the keys of all files that a task reads. Here the issues are
+    shuffled first, once and before they are multiplied by their people, and the number of partitions
+    follows from the number of issues, so a task's memory does not grow with the export.
+    """
+    partitions = max(issues.sparkSession.sparkContext.defaultParallelism, issues.count() // ROWS_PER_TASK + 1)
+    return fill_missing_keys(issues).repartition(partitions, *columns)
+
+
 def role_people(issues: DataFrame) -> DataFrame:
     """One row per issue row and role (seven per row): person plus the six dimensions.
 

@@ -3,7 +3,8 @@
 ``metric_merge`` gives every person-index key its 19 metrics; ``org_rollup`` moves the rows
 to the person's own department and team; the totals follow from it. Instead of joining
 19 metric tables to the index one after another, one scan of the issues gives the index keys
-and the credits, which are aggregated once, so each stage costs one scan and one shuffle.
+and the credits, which are aggregated once, so each stage costs one scan and one shuffle, of the
+issues before they are multiplied by their people.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from effortlens.operators.cleaning import fill_missing_measures
 from effortlens.operators.credits import effort_credits
+from effortlens.operators.index import gathered
 from effortlens.operators.lookups import DEFAULT_RELEASE, project_types
 from effortlens.operators.periods import MONTH_WINDOW, PARSED_DATES, Window
 from effortlens.plans.report import (
@@ -32,7 +34,7 @@ def metric_merge(
 
     A key credited by both test-design rules keeps one row with one TestDesWl.
     """
-    merged = metric_sums(effort_credits(issues, status_matrix, window, dates=dates, with_people=True), PERSON_KEY)
+    merged = metric_sums(effort_credits(gathered(issues), status_matrix, window, dates=dates, with_people=True), PERSON_KEY)
     types = project_types(projects)
     return merged.join(types, "projNo", "left").select(*PERSON_KEY, "projType", *METRICS)
 

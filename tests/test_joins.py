@@ -24,3 +24,16 @@ def test_building_a_report_reads_no_rows(spark, job):
     spark.sparkContext.setJobGroup("tests", "tests")
     # Reading a Parquet schema is one task; nothing else may run.
     assert all(tracker.getStageInfo(s).numTasks == 1 for s in stages)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.fill_missing_measures,
+    ],
+)
+def test_people_are_grouped_only_once_their_issues_are_gathered(spark, capsys, job):
+    # A plan is printed from its last step to its first.
+    job(spark, data_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("person#") < plan.index("REPARTITION_BY_NUM")
