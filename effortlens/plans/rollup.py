@@ -56,7 +56,8 @@ def org_rollup(
     metrics. Department, team and project type depend only on the person and the project,
     so grouping by the five key columns and looking them up afterwards is the same grouping.
     """
-    stacked = effort_credits(inputs.issues, inputs.status_matrix, window, dates=dates, with_people=True)
+    issues = gathered(inputs.issues, tuple(c for c in REPORT_KEY if c != "person"))
+    stacked = effort_credits(issues, inputs.status_matrix, window, dates=dates, with_people=True)
     sums = metric_sums(stacked, REPORT_KEY, zero_filled=True)
     placed = with_org_and_type(sums, inputs.projects, inputs.roster, inputs.members, release)
     return placed.select(*REPORT_DIMENSIONS, *METRICS)
