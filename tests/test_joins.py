@@ -32,6 +32,7 @@ def test_building_a_report_reads_no_rows(spark, job):
         jobs.fill_missing_measures,
         jobs.metric_merge,
         jobs.org_rollup,
+        jobs.total_all,
     ],
 )
 def test_people_are_grouped_only_once_their_issues_are_gathered(spark, capsys, job):
