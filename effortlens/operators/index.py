@@ -39,10 +39,10 @@ def role_people(issues: DataFrame) -> DataFrame:
 def person_index(issues: DataFrame) -> DataFrame:
     """Distinct (person, dept, team, version, projName, projNo, appShortName) over all roles.
 
-    Duplicates are removed by a hash aggregate with map-side partial aggregation, so a hot
-    project or person is merged before the shuffle.
+    Issues alike in their dimensions are gathered first, so duplicates are removed within
+    small partitions.
     """
-    return role_people(issues).distinct()
+    return role_people(gathered(issues)).distinct()
 
 
 def project_type_enrich(index: DataFrame, projects: DataFrame) -> DataFrame:
