@@ -36,6 +36,7 @@ def test_building_a_report_reads_no_rows(spark, job):
         jobs.person_index,
         jobs.project_type_enrich,
         jobs.total_development,
+        jobs.total_test,
     ],
 )
 def test_people_are_grouped_only_once_their_issues_are_gathered(spark, capsys, job):
