@@ -37,6 +37,7 @@ def test_building_a_report_reads_no_rows(spark, job):
         jobs.project_type_enrich,
         jobs.total_development,
         jobs.total_test,
+        jobs.role_attribution_join,
     ],
 )
 def test_people_are_grouped_only_once_their_issues_are_gathered(spark, capsys, job):
