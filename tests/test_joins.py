@@ -38,6 +38,7 @@ def test_building_a_report_reads_no_rows(spark, job):
         jobs.total_development,
         jobs.total_test,
         jobs.role_attribution_join,
+        jobs.total_other,
     ],
 )
 def test_people_are_grouped_only_once_their_issues_are_gathered(spark, capsys, job):
