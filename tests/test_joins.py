@@ -1,4 +1,4 @@
-"""Join types of the staff join, and report plans that start no job before they run."""
+"""Join types of the staff join, and plans: what runs before a report is read, and what is shuffled before it is grouped or sorted."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pytest
 
 from conftest import data_dir
 from effortlens import jobs
+from effortlens.operators.snapshots import latest_snapshot
 
 
 @pytest.mark.parametrize("how, columns", [("left", 6), ("right", 6), ("full", 6), ("left_semi", 3), ("left_anti", 3)])
@@ -46,3 +47,13 @@ def test_people_are_grouped_only_once_their_issues_are_gathered(spark, capsys, j
     job(spark, data_dir("sf0.001")).explain()
     plan = capsys.readouterr().out
     assert plan.rindex("person#") < plan.index("REPARTITION_BY_NUM")
+
+
+def test_snapshots_are_sorted_only_once_they_are_shuffled(spark, capsys):
+    # A plan is printed from its last step to its first.
+    rows = [(1, "old", 1), (1, "new", 2), (2, "only", 1), (None, "old", 1), (None, "new", 3)]
+    latest = latest_snapshot(spark.createDataFrame(rows, "issueId long, summary string, updated long"))
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort [") < plan.index("Exchange")
+    assert {tuple(row) for row in latest.collect()} == {(1, "new", 2), (2, "only", 1), (None, "new", 3)}
